@@ -51,8 +51,6 @@ def shuffled_keys(
         ).alias("_offset"),
     )
     placed = hashed.join(F.broadcast(offsets), "_bucket")
-    start = F.col("_offset") + F.col("_before")
-    return placed.select(
-        *cols,
-        F.explode(F.sequence(start, start + F.col("_copies") - 1)).cast("bigint").alias(id_col),
-    )
+    start = (F.col("_offset") + F.col("_before")).cast("bigint")
+    last = (start + F.col("_copies") - 1).cast("bigint")
+    return placed.select(*cols, F.explode(F.sequence(start, last)).alias(id_col))

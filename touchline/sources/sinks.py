@@ -20,9 +20,12 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", max_rows_per_file: int = 0) -> None:
     """Write a headed UTF-8 CSV folder; ``overwrite`` replaces an earlier report."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    writer = df.write.mode(mode).options(**_CSV_OPTIONS)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
