@@ -1,0 +1,86 @@
+"""Downloaded zip archives of CSV files, read as one table.
+
+Archives are read with Spark's ``binaryFile`` source, one archive per row, and decoded on the
+executors by ``mapInPandas``: each task opens its archives in memory and emits the CSV members'
+rows as text. The work spreads across archives; nothing passes through the driver. Typing is
+left to the caller's declared schema, as with any staged text.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import zipfile
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+TEXT_COLUMNS_PREFIX = ("archive", "member", "line_no")
+
+
+def _members_to_rows(columns: Sequence[str], encoding: str):
+    wanted = list(columns)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for info in archive.infolist():
+                        if info.is_dir() or not info.filename.lower().endswith(".csv"):
+                            continue
+                        with archive.open(info) as raw:
+                            reader = csv.reader(io.TextIOWrapper(raw, encoding=encoding, newline=""))
+                            header = next(reader, None)
+                            if header is None:
+                                continue
+                            index = {name.strip(): i for i, name in enumerate(header)}
+                            rows = []
+                            for line_no, record in enumerate(reader, start=1):
+                                values = [
+                                    (record[index[c]] if c in index and index[c] < len(record) else None)
+                                    for c in wanted
+                                ]
+                                rows.append([path, info.filename, line_no] + [v if v != "" else None for v in values])
+                                if len(rows) >= 10_000:
+                                    yield pd.DataFrame(rows, columns=[*TEXT_COLUMNS_PREFIX, *wanted])
+                                    rows = []
+                            if rows:
+                                yield pd.DataFrame(rows, columns=[*TEXT_COLUMNS_PREFIX, *wanted])
+
+    return decode
+
+
+def scan_zipped_csv(
+    spark: SparkSession, folder: str, columns: Sequence[str], encoding: str = "utf-8", glob: str = "*.zip"
+) -> DataFrame:
+    """Rows of every CSV member of the zip archives in ``folder``, as text.
+
+    ``columns`` are the header names to keep (missing ones read as NULL, an empty field as NULL);
+    ``archive``, ``member`` and ``line_no`` say where each row came from.
+    """
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+    schema = T.StructType(
+        [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()), T.StructField("line_no", T.IntegerType())]
+        + [T.StructField(c, T.StringType()) for c in columns]
+    )
+    return archives.mapInPandas(_members_to_rows(columns, encoding), schema)
+
+
+def _convert(c: F.Column, dtype: T.DataType) -> F.Column:
+    if isinstance(dtype, T.IntegralType):
+        # Whole numbers written as floats ("3.0") convert too; fractions do not.
+        as_double = c.try_cast("double")
+        whole = F.when(as_double == F.floor(as_double), as_double.try_cast(dtype))
+        return F.coalesce(c.try_cast(dtype), whole)
+    return c.try_cast(dtype)
+
+
+def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast text columns to ``schema``; text that does not convert becomes NULL."""
+    return df.select(
+        *[c for c in TEXT_COLUMNS_PREFIX if c in df.columns],
+        *[_convert(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
+    )

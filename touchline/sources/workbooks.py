@@ -1,0 +1,132 @@
+"""Workbooks (``.xlsx``): the first sheet of many files, read as one table.
+
+A workbook is a zip of XML parts. Spark's ``binaryFile`` source reads one workbook per row and a
+``mapInPandas`` step decodes it on the executor with the standard library: the workbook part
+names the first sheet, the shared-strings part holds the text of string cells, and the sheet part
+holds the cells row by row (streamed with ``iterparse``). The first row is the header. Values are
+returned as text, except that date columns, stored as day serial numbers, are turned into dates
+by the declared schema.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# Day 0 of spreadsheet date serial numbers (the 1900 date system).
+SERIAL_EPOCH = _dt.date(1899, 12, 30)
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _first_sheet_part(book: zipfile.ZipFile) -> str:
+    workbook = ET.fromstring(book.read("xl/workbook.xml"))
+    first = workbook.find(f"{_NS}sheets/{_NS}sheet")
+    rel_id = first.get(f"{_REL_NS}id")
+    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.findall(f"{_PKG_REL_NS}Relationship"):
+        if rel.get("Id") == rel_id:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(f"xl/{target}")
+    raise ValueError("workbook has no first sheet")
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    root = ET.fromstring(book.read("xl/sharedStrings.xml"))
+    return ["".join(t.text or "" for t in si.iter(f"{_NS}t")) for si in root.findall(f"{_NS}si")]
+
+
+def first_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """The rows of a workbook's first sheet as lists of text (NULL for an empty cell)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        strings = _shared_strings(book)
+        with book.open(_first_sheet_part(book)) as sheet:
+            for _, row in ET.iterparse(sheet):
+                if row.tag != f"{_NS}row":
+                    continue
+                values: dict[int, str | None] = {}
+                for cell in row.findall(f"{_NS}c"):
+                    kind = cell.get("t")
+                    if kind == "inlineStr":
+                        text = "".join(t.text or "" for t in cell.iter(f"{_NS}t"))
+                    else:
+                        v = cell.find(f"{_NS}v")
+                        text = v.text if v is not None else None
+                        if kind == "s" and text is not None:
+                            text = strings[int(text)]
+                        elif kind == "b" and text is not None:
+                            text = "TRUE" if text == "1" else "FALSE"
+                    values[_column_index(cell.get("r"))] = text
+                row.clear()
+                width = max(values) + 1 if values else 0
+                yield [values.get(i) for i in range(width)]
+
+
+def _decoder(columns: list[str]):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = first_sheet_rows(content)
+                header = next(rows, None)
+                if header is None:
+                    continue
+                index = {(h or "").strip(): i for i, h in enumerate(header)}
+                out = []
+                for row_no, values in enumerate(rows, start=1):
+                    picked = [values[index[c]] if c in index and index[c] < len(values) else None for c in columns]
+                    if all(v is None or v == "" for v in picked):
+                        continue
+                    out.append([path, row_no] + picked)
+                yield pd.DataFrame(out, columns=["workbook", "sheet_row", *columns])
+
+    return decode
+
+
+def scan_workbooks(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.xlsx") -> DataFrame:
+    """First-sheet rows of every workbook in ``folder``, typed by ``schema`` (header names).
+
+    Date columns are read from day serial numbers; other columns convert from text with
+    ``try_cast``, so a cell that does not convert becomes NULL.
+    """
+    columns = [f.name for f in schema.fields]
+    text_schema = T.StructType(
+        [T.StructField("workbook", T.StringType()), T.StructField("sheet_row", T.IntegerType())]
+        + [T.StructField(c, T.StringType()) for c in columns]
+    )
+    books = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+    raw = books.mapInPandas(_decoder(columns), text_schema)
+    typed = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.DateType):
+            serial = F.col(f.name).try_cast("double")
+            typed.append(
+                F.when(serial.isNotNull(), F.date_add(F.lit(SERIAL_EPOCH), F.floor(serial).cast("int")))
+                .otherwise(F.try_to_date(F.col(f.name), "yyyy-MM-dd"))
+                .alias(f.name)
+            )
+        elif isinstance(f.dataType, T.StringType):
+            typed.append(F.col(f.name))
+        else:
+            typed.append(F.col(f.name).try_cast("double").try_cast(f.dataType).alias(f.name))
+    return raw.select("workbook", "sheet_row", *typed)
