@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per ``keys`` (NULLs form a group of their own): the one with the largest ``order_col``.
 
-    Rows that tie on ``order_col`` must be equal for the result to be repeatable.
+    Rows that tie on ``order_col`` are ordered by their other columns in column order (a missing
+    value ranks below any value), so the choice never depends on arrival order or partitioning
+    and a delivery with goals wins over an equally recent one without.
     """
     others = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_latest"))
+    rank = F.struct(F.col(order_col), *[F.col(c) for c in others if c != order_col])
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), rank).alias("_latest"))
     return latest.select(*[F.col(c) for c in keys], *[F.col(f"_latest.{c}").alias(c) for c in others]).select(
         *df.columns
     )
