@@ -106,6 +106,11 @@ TEAM_STATS_TABLE_COLUMNS = (
 )
 
 
+def in_folder(folder: str) -> Column:
+    """Rows staged in ``folder``; a prefix test that the parquet scan can push down."""
+    return F.col("source_file").startswith(f"{folder}/")
+
+
 def _bad(field: str) -> str:
     return f"_bad_{field}"
 
