@@ -274,20 +274,26 @@ def contract_json(c: Contract) -> str:
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create every warehouse and error table, empty and typed, under ``root``.
 
-    Each table folder gets its contract as ``_contract/`` (one JSON line) next to the data, so a
+    The contracts are written once, as JSON lines in ``root/_contracts`` (one line per table), so a
     loader can read the rules that belong to the table it writes.
     """
     rows = []
     for c in TABLES + ERROR_TABLES:
         location = f"{root}/{c.name}"
         spark.createDataFrame([], c.schema).write.mode("errorifexists").parquet(location)
-        spark.createDataFrame([(contract_json(c),)], "contract string").coalesce(1).write.mode(
-            "errorifexists"
-        ).text(f"{root}/_contracts/{c.name}")
         rows.extend(_column_rows(c, location))
+    contracts = [(c.name, contract_json(c)) for c in TABLES + ERROR_TABLES]
+    spark.createDataFrame(contracts, "table_name string, contract string").coalesce(1).write.mode(
+        "errorifexists"
+    ).json(f"{root}/_contracts")
     return spark.createDataFrame(rows, _CATALOG_SCHEMA)
 
 
+def read_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The contracts recorded next to the tables under ``root``."""
+    return spark.read.schema("table_name string, contract string").json(f"{root}/_contracts")
+
+
 def create_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the eight warehouse tables and two error tables in a fresh folder; list their contracts.
 
