@@ -58,18 +58,6 @@ MATCH_ERROR_ORDER = (
     "referee_id",
     "matchday_number",
 )
-MATCH_TABLE_COLUMNS = (
-    "match_id",
-    "match_date",
-    "match_time",
-    "home_team_id",
-    "away_team_id",
-    "home_team_goals",
-    "away_team_goals",
-    "referee_id",
-    "matchday_number",
-)
-
 STAT_COUNTS = (
     "shots_on_goal",
     "total_shots",
@@ -90,20 +78,6 @@ _STAT_PARSERS = {
 }
 STAT_TYPED_FIELDS = tuple(f for f in STAGED_TEAM_STAT_FIELDS if f in _STAT_PARSERS)
 STAT_ERROR_ORDER = STAGED_TEAM_STAT_FIELDS
-TEAM_STATS_TABLE_COLUMNS = (
-    "match_id",
-    "club_id",
-    "is_home",
-    "shots_on_goal",
-    "total_shots",
-    "fouls",
-    "corner_kicks",
-    "offsides",
-    "ball_possession",
-    "yellow_cards",
-    "red_cards",
-    "expected_goals",
-)
 
 
 def in_folder(folder: str) -> Column:

@@ -35,16 +35,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{_RUNS}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and return a frame reading it.
-
-    Used where one computed result feeds several sinks, or where a sink changes a table that the
-    computation itself reads (the insert-only load looks up the table it appends to).
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as parquet to ``path`` and return a frame reading it back.
 
