@@ -55,14 +55,23 @@ STANDINGS_COLUMNS = (
 
 
 def maintain_live_standings(spark: SparkSession, source_dir: str, glob: str, root: str) -> DataFrame:
-    """Standings kept current per micro-batch from result files arriving in ``source_dir``."""
+    """Standings kept current per micro-batch from result files arriving in ``source_dir``.
+
+    The result log is laid out by league season, so a batch re-reads only the seasons it touched.
+    """
     schema = _first_schema(spark, source_dir, glob)
     log = f"{root}/results_log"
     table = f"{root}/standings"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        # The league seasons one micro-batch touches: a handful of rows, used to prune the log.
         touched = batch.select("league_id", "season").distinct()
-        results = stt.read_log(spark, log, schema).join(touched, ["league_id", "season"], "left_semi")
+        pairs = touched.collect()
+        logged = stt.read_log(spark, log, schema).where(
+            F.col("league_id").isin(sorted({p["league_id"] for p in pairs}))
+            & F.col("season").isin(sorted({p["season"] for p in pairs}))
+        )
+        results = logged.join(touched, ["league_id", "season"], "left_semi")
         (
             rp.standings(results)
             .write.mode("overwrite")
@@ -72,7 +81,15 @@ def maintain_live_standings(spark: SparkSession, source_dir: str, glob: str, roo
         )
 
     stream = stt.file_stream(spark, source_dir, schema, glob=glob)
-    stt.maintain_latest(stream, RESULT_KEY, RESULT_ORDER, log, f"{root}/_checkpoints/standings", on_batch=refresh)
+    stt.maintain_latest(
+        stream,
+        RESULT_KEY,
+        RESULT_ORDER,
+        log,
+        f"{root}/_checkpoints/standings",
+        on_batch=refresh,
+        partition_cols=("league_id", "season"),
+    )
     current = spark.read.parquet(table)
     return current.select(
         F.col("league_id").cast("bigint"),
