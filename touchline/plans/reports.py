@@ -288,3 +288,63 @@ def report_squads(
     return squads.join(names, "club_id", "left").select(
         "club_id", "squad_size", "mean_height", "total_value_m_eur", "mean_age", "manager_name", "stadium_name"
     )
+
+
+FORM_LENGTH = 5
+
+
+def club_form_guide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each club's form after every played fixture of its league season.
+
+    ``form`` holds the results (W, D, L) of the club's last five played fixtures in kickoff order,
+    oldest first, and ``form_points`` their points; ``games`` counts the club's played fixtures so
+    far. The window is partitioned by club and season, so it sorts one club's season at a time.
+    """
+    latest = mt.with_kickoff(played_fixtures(read_table(spark, tables_dir, "fixture_results")))
+    sides = club_results(latest.withColumnRenamed("match_date", "_d").withColumnRenamed("match_time", "_t"))
+    kickoff = latest.select("fixture_id", "match_date", "match_time")
+    rows = sides.join(kickoff, "fixture_id")
+    letter = (
+        F.when(F.col("goals_for") > F.col("goals_against"), F.lit("W"))
+        .when(F.col("goals_for") == F.col("goals_against"), F.lit("D"))
+        .otherwise(F.lit("L"))
+    )
+    points = (
+        F.when(F.col("goals_for") > F.col("goals_against"), WIN_POINTS)
+        .when(F.col("goals_for") == F.col("goals_against"), DRAW_POINTS)
+        .otherwise(0)
+    )
+    order = Window.partitionBy("league_id", "season", "club_id").orderBy("match_date", "match_time", "fixture_id")
+    last = order.rowsBetween(-(FORM_LENGTH - 1), Window.currentRow)
+    rated = rows.withColumn("_result", letter).withColumn("_points", points)
+    return rated.select(
+        "league_id",
+        "season",
+        "club_id",
+        "fixture_id",
+        "match_date",
+        F.row_number().over(order).cast("int").alias("games"),
+        F.array_join(F.collect_list("_result").over(last), "").alias("form"),
+        F.sum("_points").over(last).cast("bigint").alias("form_points"),
+    )
+
+
+def referee_workload_by_season(spark: SparkSession, tables_dir: str, seed: int = draws.DEFAULT_SEED) -> DataFrame:
+    """Matches per referee and league season in the prepared matches, and how they spread over clubs.
+
+    ``clubs`` counts the distinct clubs a referee saw; ``busiest_club_matches`` is the most matches
+    the referee had with any one club.
+    """
+    n = read_table(spark, tables_dir, "referee_sheet").count()
+    matches = mt.prepared_matches(read_table(spark, tables_dir, "fixture_results"), n, seed)
+    keys = ["referee_id", "league_id", "season"]
+    per_club = (
+        matches.select(*keys, F.col("home_team_id").alias("club_id"))
+        .unionByName(matches.select(*keys, F.col("away_team_id").alias("club_id")))
+        .groupBy(*keys, "club_id")
+        .agg(F.count(F.lit(1)).alias("_with_club"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("clubs"), F.max("_with_club").alias("busiest_club_matches"))
+    )
+    totals = matches.groupBy(*keys).agg(F.count(F.lit(1)).alias("matches"))
+    return totals.join(per_club, keys).select(*keys, "matches", "clubs", "busiest_club_matches")
