@@ -294,11 +294,40 @@ def read_contracts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("table_name string, contract string").json(f"{root}/_contracts")
 
 
+# The landing tables whose rows end up in each warehouse table.
+FED_BY = {
+    "matches": ("fixture_results",),
+    "team_match_stats": ("home_team_stats", "away_team_stats"),
+    "players": ("player_cards",),
+    "player_attributes": ("player_cards",),
+    "clubs": ("club_directory",),
+    "managers": ("manager_sheet",),
+    "referees": ("referee_sheet",),
+    "stadiums": ("stadium_sheet",),
+    "matches_errors": ("staged_matches",),
+    "team_match_stats_errors": ("staged_team_stats",),
+}
+
+
 def create_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the eight warehouse tables and two error tables in a fresh folder; list their contracts.
 
-    ``tables_dir`` is accepted for a uniform job signature; the tables start empty.
+    Each catalogue row also names the landing tables that feed its table and how many rows they
+    hold now (``source_rows``), to size the first load.
     """
+    from touchline.sources.tables import read_table
+
     root = new_run_dir(spark, "create_warehouse_tables")
     catalog = create_tables(spark, root)
-    return catalog.withColumn("created", F.lit(True))
+    feeds = None
+    for table, sources in FED_BY.items():
+        for source in sources:
+            counted = read_table(spark, tables_dir, source).agg(F.count(F.lit(1)).alias("_rows")).select(
+                F.lit(table).alias("table_name"), F.lit(source).alias("_source"), "_rows"
+            )
+            feeds = counted if feeds is None else feeds.unionByName(counted)
+    per_table = feeds.groupBy("table_name").agg(
+        F.array_join(F.sort_array(F.collect_list("_source")), ",").alias("source_tables"),
+        F.sum("_rows").cast("bigint").alias("source_rows"),
+    )
+    return catalog.join(per_table, "table_name", "left")
