@@ -81,3 +81,50 @@ def test_match_load_stream_resumes_and_replays_nothing(spark, scratch):
     again = stream_match_load(spark, staging, 2, root)
     assert again.count() == 5
     assert sorted(r["match_id"] for r in spark.read.parquet(f"{root}/matches").collect()) == [1, 2, 3]
+
+
+def _land(spark, rows, schema, folder, name):
+    """Write rows as one parquet file named ``name`` in ``folder`` (a file arriving in the landing zone)."""
+    tmp = f"{folder}/_tmp_{name}"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
+    part = [p for p in os.listdir(tmp) if p.endswith(".parquet")][0]
+    os.rename(f"{tmp}/{part}", f"{folder}/{name}")
+
+
+_CARDS = (
+    "row_seq bigint, name string, club string, nation string, league string, rating int, main_position string, "
+    "alt_positions string, pace int, shooting int, passing int, dribbling int, defending int, physicality int, "
+    "height string, weight string, card_date date"
+)
+
+
+def _card(seq, name, nation, rating):
+    # Invented card rows, made up for this test.
+    return (seq, name, "Club", nation, "L", rating, "CM", "", 1, 1, 1, 1, 1, 1, "180cm", "70kg", dt.date(2020, 1, 1))
+
+
+def test_latest_cards_ignore_older_versions_arriving_late(spark, scratch):
+    source, root = f"{scratch}/landing", f"{scratch}/state"
+    os.makedirs(source)
+    _land(spark, [_card(5, "Ann", "X", 70), _card(2, "Bo", None, 60)], _CARDS, source, "a.parquet")
+    feeds.maintain_latest_cards(spark, source, "*.parquet", root)
+    _land(spark, [_card(3, "Ann", "X", 10), _card(9, "Bo", None, 65), _card(4, "Bo", "Y", 50)], _CARDS, source, "b.parquet")
+    current = {(r["name"], r["nation"]): (r["row_seq"], r["rating"]) for r in feeds.maintain_latest_cards(spark, source, "*.parquet", root).collect()}
+    assert current == {("Ann", "X"): (5, 70), ("Bo", None): (9, 65), ("Bo", "Y"): (4, 50)}
+
+
+def test_side_stats_copies_survive_a_restart(spark, scratch, sf001):
+    source, root = f"{scratch}/landing", f"{scratch}/state"
+    os.makedirs(source)
+    home = spark.read.parquet(f"{sf001}/home_team_stats.parquet")
+    away = spark.read.parquet(f"{sf001}/away_team_stats.parquet")
+    first_half = home.orderBy("fixture_id").limit(100)
+    _land(spark, first_half.collect(), home.schema, source, "home_1.parquet")
+    _land(spark, away.collect(), away.schema, source, "away_1.parquet")
+    globs = {"home": "home_*.parquet", "away": "away_*.parquet"}
+    feeds.maintain_side_stats(spark, source, root, globs)
+    _land(spark, home.collect(), home.schema, source, "home_2.parquet")
+    result = feeds.maintain_side_stats(spark, source, root, globs)
+    home_rows = result.where("side = 'home'")
+    assert home_rows.agg({"copies": "sum"}).first()[0] == home.count() + 100
+    assert home_rows.count() == home.distinct().count()
