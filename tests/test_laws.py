@@ -135,3 +135,21 @@ def test_staging_export_reads_back_every_prepared_row(spark, data_root):
     matches = season.prepare_matches(spark, tables).toPandas()["load_part"].value_counts()
     assert summary[("matches", "main")] == matches["initial"]
     assert summary[("matches", "additional")] == matches["later"]
+
+
+def test_player_value_by_position_matches_brute_force(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    got = reports.player_value_by_position(spark, tables).toPandas().set_index(["club_id", "main_position"])
+    fill = players.market_value_fill(spark, tables).toPandas()
+    cards = players.league_players_resolved(spark, tables).toPandas()
+    positions = _pdf(f"{tables}/player_cards.parquet")[["row_seq", "main_position"]]
+    rows = fill.merge(positions, on="row_seq")
+    assert len(cards) <= len(rows)
+    for (club, position), group in rows.groupby(["club_id", "main_position"]):
+        row = got.loc[(club, position)]
+        assert row["players"] == len(group)
+        assert row["listed_players"] == (group["value_source"] == "listed").sum()
+        assert math.isclose(row["total_value"], group["market_value"].sum(), rel_tol=1e-9)
+        values = sorted(group["market_value"])
+        assert values[0] <= row["median_value"] <= values[-1]
+    assert len(got) == rows.groupby(["club_id", "main_position"]).ngroups

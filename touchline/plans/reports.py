@@ -348,3 +348,30 @@ def referee_workload_by_season(spark: SparkSession, tables_dir: str, seed: int =
     )
     totals = matches.groupBy(*keys).agg(F.count(F.lit(1)).alias("matches"))
     return totals.join(per_club, keys).select(*keys, "matches", "clubs", "busiest_club_matches")
+
+
+def player_value_by_position(
+    spark: SparkSession,
+    tables_dir: str,
+    league: str = pl.DEFAULT_LEAGUE,
+    seed: int = draws.DEFAULT_SEED,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Market value per club and position of the chosen league's resolved players.
+
+    ``listed_players`` counts players with a listed value; ``total_value`` sums listed and invented
+    values; ``median_value`` is an approximate median (rank error at most 1/accuracy) computed with a
+    mergeable sketch, so a crowded club never gathers its values in one task.
+    """
+    resolved = pl.with_name_parts(
+        pl.resolved_league_cards(
+            read_table(spark, tables_dir, "player_cards"), read_table(spark, tables_dir, "club_directory"), league
+        )
+    )
+    valued = pl.with_market_value(resolved, read_table(spark, tables_dir, "player_values"), seed)
+    return valued.groupBy("club_id", "main_position").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.sum(F.when(F.col("value_source") == "listed", 1).otherwise(0)).cast("bigint").alias("listed_players"),
+        F.sum("market_value").alias("total_value"),
+        F.percentile_approx("market_value", 0.5, accuracy).alias("median_value"),
+    )
