@@ -58,7 +58,7 @@ def test_match_routing_edge_cases(spark, scratch):
     assert errors.count() == 4
     assert set(errors.columns) >= {"fixture_id", "goals_home", "error_code", "error_column"}
 
-    replay = _routes(loads.load_matches_batch(spark, batch, loads.LoadPaths(paths.target, paths.errors, paths.duplicates, paths.staging + "_2"), 2))
+    replay = _routes(loads.load_matches_batch(spark, batch, paths, 2))
     assert sum(1 for r, _ in replay.values() if r == "duplicate") == 7
     assert {k for k, (r, _) in replay.items() if r == "rejected"} == {7, 8}
     assert spark.read.parquet(paths.target).count() == 4

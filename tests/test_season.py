@@ -33,7 +33,6 @@ def test_rerun_of_the_later_load_inserts_nothing(spark, sf001):
     paths = loads.LoadPaths.under(root, "matches")
     first = loads.load_matches_batch(spark, later, paths, n)
     assert first.where(F.col("route") != "inserted").count() == 0
-    rerun_paths = loads.LoadPaths(paths.target, paths.errors, paths.duplicates, paths.staging + "_rerun")
-    second = loads.load_matches_batch(spark, later, rerun_paths, n)
+    second = loads.load_matches_batch(spark, later, paths, n)
     assert second.where(F.col("route") != "duplicate").count() == 0
     assert spark.read.parquet(paths.target).count() == prepared.count()

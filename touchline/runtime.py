@@ -35,11 +35,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{_RUNS}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet to ``path`` and return a frame reading it back.
+def materialize(df: DataFrame, path: str, replace_partial: bool = False) -> DataFrame:
+    """Write ``df`` as parquet to a new folder ``path`` and return a frame reading it back.
 
     A written table survives executor loss and lets later steps reuse one routing instead of
-    recomputing it against tables that have since changed.
+    recomputing it against tables that have since changed. The folder must not exist, unless
+    ``replace_partial`` says it holds an unfinished attempt of this same step.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite" if replace_partial else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def unique_child(folder: str) -> str:
+    """A new sub-folder name below ``folder``, so repeated calls never write over each other."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{folder.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:12]}"
