@@ -2,7 +2,7 @@
 
 Archives are read with Spark's ``binaryFile`` source, one archive per row, and decoded on the
 executors by ``mapInPandas``: each task opens its archives in memory and emits the CSV members'
-rows as text. The work spreads across archives; nothing passes through the driver. Typing is
+rows as text. The work spreads across archives; nothing passes through the Spark driver. Typing is
 left to the caller's declared schema, as with any staged text.
 """
 
