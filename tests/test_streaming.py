@@ -128,3 +128,36 @@ def test_side_stats_copies_survive_a_restart(spark, scratch, sf001):
     home_rows = result.where("side = 'home'")
     assert home_rows.agg({"copies": "sum"}).first()[0] == home.count() + 100
     assert home_rows.count() == home.distinct().count()
+
+
+def test_compacted_log_reads_the_same_table(spark, scratch):
+    from touchline.streaming import tables as stt
+
+    source, root = f"{scratch}/landing", f"{scratch}/state"
+    os.makedirs(source)
+    _land(spark, [_result(1, 10, 20, 1, 0, 10), _result(2, 20, 30, 0, 0, 10)], _RESULTS, source, "a.parquet")
+    _land(spark, [_result(1, 10, 20, 2, 0, 11)], _RESULTS, source, "b.parquet")
+    feeds.maintain_latest_results(spark, source, "*.parquet", root)
+    schema = spark.read.parquet(f"{source}/a.parquet").schema
+    log = f"{root}/results_log"
+    assert stt.compact_latest(spark, log, schema, ["fixture_id"], "ingested_at") == 1
+    _land(spark, [_result(2, 20, 30, 3, 1, 12), _result(3, 30, 10, 1, 1, 12)], _RESULTS, source, "c.parquet")
+    current = feeds.maintain_latest_results(spark, source, "*.parquet", root)
+    got = {r["fixture_id"]: (r["goals_home"], r["goals_away"]) for r in current.collect()}
+    assert got == {1: (2, 0), 2: (3, 1), 3: (1, 1)}
+    assert stt.read_log(spark, log, schema).count() == 4
+
+
+def test_compacted_counts_do_not_double(spark, scratch):
+    from pyspark.sql import types as T
+
+    from touchline.streaming import tables as stt
+
+    log = f"{scratch}/counts_log"
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("copies", T.LongType())])
+    spark.createDataFrame([("a", 2), ("b", 1)], schema).write.parquet(stt.log_partition(log, 0))
+    spark.createDataFrame([("a", 1)], schema).write.parquet(stt.log_partition(log, 1))
+    assert stt.compact_distinct_counts(spark, log, schema) == 1
+    spark.createDataFrame([("b", 4)], schema).write.parquet(stt.log_partition(log, 2))
+    got = {r["k"]: r["copies"] for r in stt.current_distinct_counts(spark, log, schema).collect()}
+    assert got == {"a": 3, "b": 5}
