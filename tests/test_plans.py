@@ -50,7 +50,7 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf01):
 
 def test_keep_latest_combines_before_the_shuffle(spark, sf01):
     plan = _plan(players.latest_player_cards(spark, sf01))
-    assert "partial_max_by" in plan
+    assert "partial_max" in plan
 
 
 def test_loaded_keys_are_never_force_broadcast(spark, sf01):

@@ -18,11 +18,12 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame
 
     Rows that tie on ``order_col`` are ordered by their other columns in column order (a missing
     value ranks below any value), so the choice never depends on arrival order or partitioning
-    and a delivery with goals wins over an equally recent one without.
+    and a delivery with goals wins over an equally recent one without. The row travels as one
+    struct led by ``order_col``, and ``max`` of that struct is the wanted row.
     """
     others = [c for c in df.columns if c not in keys]
-    rank = F.struct(F.col(order_col), *[F.col(c) for c in others if c != order_col])
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), rank).alias("_latest"))
+    ranked = F.struct(F.col(order_col), *[F.col(c) for c in others if c != order_col])
+    latest = df.groupBy(*keys).agg(F.max(ranked).alias("_latest"))
     return latest.select(*[F.col(c) for c in keys], *[F.col(f"_latest.{c}").alias(c) for c in others]).select(
         *df.columns
     )
