@@ -11,9 +11,10 @@ Steps, in the order that matters:
    surname) -- namesakes fan out, as the value list has no better key -- and invent what is
    missing: market value, better foot, contract expiry and birth date, repeatably for a seed.
 
-Keep-latest is a grouped ``max`` of an ordered struct (map-side combined, so a hot identity or league costs one
-partial row per task); joins to the club directory and the value list are equi-joins that AQE
-turns into broadcasts when their run-time size is small, or skew-split sort-merge joins otherwise.
+Keep-latest is a grouped ``max`` of an ordered struct (map-side combined, so a hot identity or
+league costs one partial row per task); joins to the club directory and the value list are
+equi-joins that AQE turns into broadcasts when their run-time size is small, or skew-split
+sort-merge joins otherwise.
 """
 
 from __future__ import annotations
