@@ -161,3 +161,32 @@ def test_compacted_counts_do_not_double(spark, scratch):
     spark.createDataFrame([("b", 4)], schema).write.parquet(stt.log_partition(log, 2))
     got = {r["k"]: r["copies"] for r in stt.current_distinct_counts(spark, log, schema).collect()}
     assert got == {"a": 3, "b": 5}
+
+
+def test_match_load_stream_replays_an_uncommitted_batch_without_double_inserts(spark, scratch):
+    staging = f"{scratch}/staging"
+    root = f"{scratch}/warehouse"
+
+    def stage(folder, name, rows):
+        df = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in STAGED_MATCH_FIELDS)).coalesce(1)
+        write_csv(df, f"{staging}/_tmp_{name}")
+        part = [p for p in os.listdir(f"{staging}/_tmp_{name}") if p.endswith(".csv")][0]
+        os.makedirs(f"{staging}/{folder}", exist_ok=True)
+        os.rename(f"{staging}/_tmp_{name}/{part}", f"{staging}/{folder}/{name}")
+
+    def row(fid, md="31", ref="0"):
+        return (fid, "10", "H", "11", "A", "1", "0", "2024-01-01", "15:00:00", md, ref)
+
+    stage("main", "0000.csv", [row("1", "1")])
+    stage("additional", "0001.csv", [row("2"), row("3", ref="9")])
+    first = sorted(map(tuple, stream_match_load(spark, staging, 2, root).collect()))
+    # Forget that the last batch finished, as if the job died after its sinks but before the commit.
+    commits = f"{root}/_checkpoints/matches/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    again = sorted(map(tuple, stream_match_load(spark, staging, 2, root).collect()))
+    assert again == first
+    assert sorted(r["match_id"] for r in spark.read.parquet(f"{root}/matches").collect()) == [1, 2]
+    assert spark.read.parquet(f"{root}/matches_errors").count() == 1
