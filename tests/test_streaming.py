@@ -190,3 +190,34 @@ def test_match_load_stream_replays_an_uncommitted_batch_without_double_inserts(s
     assert again == first
     assert sorted(r["match_id"] for r in spark.read.parquet(f"{root}/matches").collect()) == [1, 2]
     assert spark.read.parquet(f"{root}/matches_errors").count() == 1
+
+
+def test_team_stat_stream_replay_keeps_repeated_pairs_once_per_delivery(spark, scratch):
+    from touchline.sources.tables import STAGED_TEAM_STAT_FIELDS
+    from touchline.streaming.loads import stream_team_stat_load
+
+    staging = f"{scratch}/staging"
+    root = f"{scratch}/warehouse"
+
+    def stage(folder, name, rows):
+        df = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in STAGED_TEAM_STAT_FIELDS)).coalesce(1)
+        write_csv(df, f"{staging}/_tmp_{name}")
+        part = [p for p in os.listdir(f"{staging}/_tmp_{name}") if p.endswith(".csv")][0]
+        os.makedirs(f"{staging}/{folder}", exist_ok=True)
+        os.rename(f"{staging}/_tmp_{name}/{part}", f"{staging}/{folder}/{name}")
+
+    def row(match, club):
+        return (match, club, "T", "1", "2", "3", "4", "0", "50%", "1", "0", "1.2", "1", "5")
+
+    stage("main", "0000.csv", [row("1", "10")])
+    stage("additional", "0001.csv", [row("1", "10"), row("2", "10"), row("2", "10")])
+    first = sorted(map(tuple, stream_team_stat_load(spark, staging, root).collect()))
+    assert [r[4] for r in first] == ["duplicate", "inserted", "inserted"]
+    commits = f"{root}/_checkpoints/team_match_stats/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    again = sorted(map(tuple, stream_team_stat_load(spark, staging, root).collect()))
+    assert again == first
+    assert spark.read.parquet(f"{root}/team_match_stats").count() == 3
