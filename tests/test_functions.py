@@ -110,3 +110,23 @@ def test_weighted_choice_shares(spark):
     shares = {r["f"]: r["count"] / n for r in df.groupBy("f").count().collect()}
     for value, weight in draws.BETTER_FOOT_WEIGHTS:
         assert abs(shares[value] - weight) < 4 / n**0.5
+
+
+def test_kickoff_and_delays_do_not_depend_on_the_session_time_zone(spark, sf01):
+    from touchline.plans.matches import kickoff_date_time
+    from touchline.plans.profiling import late_result_arrivals
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Sao_Paulo", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(
+                (
+                    sorted(map(tuple, kickoff_date_time(spark, sf01).collect())),
+                    sorted(map(tuple, late_result_arrivals(spark, sf01).collect())),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
