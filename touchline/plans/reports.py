@@ -375,3 +375,68 @@ def player_value_by_position(
         F.sum("market_value").alias("total_value"),
         F.percentile_approx("market_value", 0.5, accuracy).alias("median_value"),
     )
+
+
+SHORT_REST_DAYS = 3
+# Possession bands of the possession report: (label, lowest value, highest value), inclusive.
+POSSESSION_BANDS = (("0-39", 0, 39), ("40-49", 40, 49), ("50-59", 50, 59), ("60-100", 60, 100))
+
+
+def fixture_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rest between a club's consecutive fixtures, per club and league season.
+
+    Over the latest deliveries (played or not), in kickoff order: ``fixtures`` counts the club's
+    fixtures, ``min_rest_days`` and ``avg_rest_days`` describe the days since its previous fixture,
+    and ``short_rests`` counts fixtures played within three days of the previous one.
+    """
+    latest = mt.with_kickoff(mt.latest_results(read_table(spark, tables_dir, "fixture_results")))
+    cols = ["fixture_id", "league_id", "season", "match_date", "match_time"]
+    sides = latest.select(*cols, F.col("home_team_id").alias("club_id")).unionByName(
+        latest.select(*cols, F.col("away_team_id").alias("club_id"))
+    )
+    order = Window.partitionBy("league_id", "season", "club_id").orderBy("match_date", "match_time", "fixture_id")
+    rest = F.datediff(F.col("match_date"), F.lag("match_date").over(order))
+    rested = sides.withColumn("_rest", rest)
+    return rested.groupBy("league_id", "season", "club_id").agg(
+        F.count(F.lit(1)).alias("fixtures"),
+        F.min("_rest").alias("min_rest_days"),
+        F.avg("_rest").alias("avg_rest_days"),
+        F.sum(F.when(F.col("_rest") < SHORT_REST_DAYS, 1).otherwise(0)).cast("bigint").alias("short_rests"),
+    )
+
+
+def possession_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win, draw and loss shares of a side by its possession band, per league season.
+
+    Input: prepared team-stat rows (repeats removed) with a possession value, joined to the played
+    fixture's result for that side; a side row whose club played neither side of the fixture is
+    left out.
+    """
+    results = read_table(spark, tables_dir, "fixture_results")
+    n = read_table(spark, tables_dir, "referee_sheet").count()
+    stats = mt.prepared_team_stats(
+        read_table(spark, tables_dir, "home_team_stats"),
+        read_table(spark, tables_dir, "away_team_stats"),
+        mt.prepared_matches(results, n),
+    ).select(*mt.PREPARED_TEAM_STAT_COLUMNS)
+    rows = stats.distinct().where(F.col("ball_possession").isNotNull())
+    outcome = club_results(played_fixtures(results)).select(
+        F.col("fixture_id").alias("match_id"), "league_id", "season", "club_id", "goals_for", "goals_against"
+    )
+    joined = rows.join(outcome, ["match_id", "club_id"], "inner")
+    band = None
+    for label, low, high in POSSESSION_BANDS:
+        cond = F.col("ball_possession").between(low, high)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    n_rows = F.count(F.lit(1))
+    return (
+        joined.withColumn("possession_band", band)
+        .where(F.col("possession_band").isNotNull())
+        .groupBy("league_id", "season", "possession_band")
+        .agg(
+            n_rows.alias("sides"),
+            (F.sum(F.when(F.col("goals_for") > F.col("goals_against"), 1).otherwise(0)) / n_rows).alias("win_share"),
+            (F.sum(F.when(F.col("goals_for") == F.col("goals_against"), 1).otherwise(0)) / n_rows).alias("draw_share"),
+            (F.sum(F.when(F.col("goals_for") < F.col("goals_against"), 1).otherwise(0)) / n_rows).alias("loss_share"),
+        )
+    )
