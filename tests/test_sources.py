@@ -1,0 +1,82 @@
+"""Readers of landing files: workbooks and zip archives built here, with odd cells."""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import os
+import zipfile
+
+from pyspark.sql import types as T
+
+from touchline.sources.archives import scan_zipped_csv, typed
+from touchline.sources.workbooks import scan_workbooks
+
+_NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+
+
+def _workbook(sheet_rows: str, shared: list[str]) -> bytes:
+    """A minimal workbook whose second sheet is listed first, to check the first-sheet lookup."""
+    strings = "".join(f"<si><t>{s}</t></si>" for s in shared)
+    parts = {
+        "xl/workbook.xml": (
+            f'<workbook {_NS} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+            '<sheets><sheet name="People" sheetId="2" r:id="rId7"/><sheet name="Other" sheetId="1" r:id="rId1"/>'
+            "</sheets></workbook>"
+        ),
+        "xl/_rels/workbook.xml.rels": (
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/>'
+            '<Relationship Id="rId7" Type="worksheet" Target="worksheets/sheet2.xml"/>'
+            "</Relationships>"
+        ),
+        "xl/sharedStrings.xml": f"<sst {_NS}>{strings}</sst>",
+        "xl/worksheets/sheet1.xml": f'<worksheet {_NS}><sheetData><row r="1"><c r="A1"><v>9</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet2.xml": f"<worksheet {_NS}><sheetData>{sheet_rows}</sheetData></worksheet>",
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as book:
+        for name, xml in parts.items():
+            book.writestr(name, xml)
+    return buf.getvalue()
+
+
+def test_first_sheet_cells(spark, scratch):
+    # Made-up people and values, invented for this test.
+    rows = (
+        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c>'
+        '<c r="D1" t="s"><v>3</v></c></row>'
+        '<row r="2"><c r="A2" t="s"><v>4</v></c><c r="B2"><v>36526</v></c><c r="C2" t="b"><v>1</v></c>'
+        '<c r="D2"><v>60000</v></c></row>'
+        '<row r="3"><c r="A3" t="inlineStr"><is><t>Bo Ñúñez</t></is></c><c r="C3" t="b"><v>0</v></c></row>'
+        '<row r="4"></row>'
+    )
+    os.makedirs(f"{scratch}/books")
+    with open(f"{scratch}/books/a.xlsx", "wb") as out:
+        out.write(_workbook(rows, ["name", "born", "active", "capacity", "Ann Lee"]))
+    schema = T.StructType(
+        [
+            T.StructField("name", T.StringType()),
+            T.StructField("born", T.DateType()),
+            T.StructField("active", T.BooleanType()),
+            T.StructField("capacity", T.IntegerType()),
+        ]
+    )
+    got = sorted(tuple(r)[1:] for r in scan_workbooks(spark, f"{scratch}/books", schema).collect())
+    assert got == [(1, "Ann Lee", dt.date(2000, 1, 1), True, 60000), (2, "Bo Ñúñez", None, False, None)]
+
+
+def test_zip_members_with_missing_columns_and_empty_fields(spark, scratch):
+    os.makedirs(f"{scratch}/zips")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as archive:
+        archive.writestr("one.csv", 'id,goals,note\n1,3.0,"a, b"\n2,,\n')
+        archive.writestr("two.csv", "goals,id\n5,3\n")
+        archive.writestr("readme.txt", "not a table")
+    with open(f"{scratch}/zips/x.zip", "wb") as out:
+        out.write(buf.getvalue())
+    text = scan_zipped_csv(spark, f"{scratch}/zips", ["id", "goals", "note"])
+    rows = typed(text, T.StructType([T.StructField("id", T.LongType()), T.StructField("goals", T.IntegerType()),
+                                     T.StructField("note", T.StringType())])).collect()
+    got = sorted((r["member"], r["line_no"], r["id"], r["goals"], r["note"]) for r in rows)
+    assert got == [("one.csv", 1, 1, 3, "a, b"), ("one.csv", 2, 2, None, None), ("two.csv", 1, 3, 5, None)]

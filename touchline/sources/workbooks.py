@@ -127,6 +127,8 @@ def scan_workbooks(spark: SparkSession, folder: str, schema: T.StructType, glob:
             )
         elif isinstance(f.dataType, T.StringType):
             typed.append(F.col(f.name))
+        elif isinstance(f.dataType, T.BooleanType):
+            typed.append(F.col(f.name).try_cast("boolean").alias(f.name))
         else:
             typed.append(F.col(f.name).try_cast("double").try_cast(f.dataType).alias(f.name))
     return raw.select("workbook", "sheet_row", *typed)
