@@ -130,3 +130,49 @@ def test_kickoff_and_delays_do_not_depend_on_the_session_time_zone(spark, sf01):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def _py_integer(text):
+    """Plain-Python statement of the staged integer rule: trimmed optional minus and ASCII digits."""
+    t = (text or "").strip(" ")
+    if t == "":
+        return 0, False
+    body = t[1:] if t.startswith("-") else t
+    if body and body.isascii() and body.isdigit():
+        value = int(t)
+        if -(2**63) <= value < 2**63:
+            return value, False
+    return None, True
+
+
+def _py_name(name):
+    if name is None:
+        return None, None
+    if " " not in name:
+        return "", name
+    before, after = name.split(" ", 1)
+    if after == "":
+        return "", before
+    return before, after
+
+
+def test_parsers_against_plain_python_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st_
+
+    alphabet = st_.sampled_from(list("0123456789 -+.%xAé٣"))
+    samples = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st_.one_of(st_.none(), st_.text(alphabet, max_size=22)))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "v string")
+    parsed = tx.parse_integer("v", "bigint")
+    given_name, surname = tx.player_name_parts("v")
+    rows = df.select("v", parsed.value, parsed.bad, given_name, surname).collect()
+    for row in rows:
+        assert (row[1], row[2]) == _py_integer(row[0]), row[0]
+        assert (row[3], row[4]) == _py_name(row[0]), row[0]
