@@ -11,7 +11,8 @@ The package is organised by role:
 
 Every job is a function ``job(spark, tables_dir, ...) -> DataFrame`` that reads the landing tables
 from ``tables_dir`` and returns a DataFrame; jobs that write tables do so under a fresh run folder
-inside the session's ``spark.checkpoint.dir``.
+inside the session's ``spark.checkpoint.dir``. ``python -m touchline --list`` lists the jobs and
+``python -m touchline JOB TABLES_DIR --out PATH`` runs one.
 """
 
 __all__ = ["__version__"]
