@@ -5,8 +5,9 @@ The package is organised by role:
 * ``sources``   -- readers for the landing zone (tables, staged CSV, zipped CSV, workbooks) and sinks.
 * ``functions`` -- column expressions: text parsing, strict integer parsing, repeatable random draws.
 * ``operators`` -- reusable relational building blocks: keep-latest, distributed ordinals,
-  table contracts and first-violation checks, insert-only routing, sketches.
-* ``plans``     -- the jobs: preparation, dimensions, loads, data-quality audits and reports.
+  first-violation rules, insert-only routing.
+* ``plans``     -- the jobs: table contracts, preparation, dimensions, loads, data-quality audits,
+  sketches and reports.
 * ``streaming`` -- Structured Streaming versions of the results, cards and load jobs.
 
 Every job is a function ``job(spark, tables_dir, ...) -> DataFrame`` that reads the landing tables
