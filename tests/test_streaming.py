@@ -221,3 +221,19 @@ def test_team_stat_stream_replay_keeps_repeated_pairs_once_per_delivery(spark, s
     again = sorted(map(tuple, stream_team_stat_load(spark, staging, root).collect()))
     assert again == first
     assert spark.read.parquet(f"{root}/team_match_stats").count() == 3
+
+
+def test_streams_compact_their_log_as_they_go(spark, scratch):
+    from touchline.streaming import tables as stt
+
+    source, root = f"{scratch}/landing", f"{scratch}/state"
+    os.makedirs(source)
+    _land(spark, [_result(1, 10, 20, 1, 0, 10)], _RESULTS, source, "a.parquet")
+    _land(spark, [_result(1, 10, 20, 2, 2, 11), _result(2, 20, 30, 0, 1, 11)], _RESULTS, source, "b.parquet")
+    schema = spark.read.parquet(f"{source}/a.parquet").schema
+    stream = stt.file_stream(spark, source, schema, glob="*.parquet")
+    log = f"{root}/log"
+    stt.maintain_latest(stream, ["fixture_id"], "ingested_at", log, f"{root}/_cp", compact_every=1)
+    assert os.path.exists(f"{log}_snapshots/upto=1/_SUCCESS")
+    got = {r["fixture_id"]: (r["goals_home"], r["goals_away"]) for r in stt.current_latest(spark, log, schema, ["fixture_id"], "ingested_at").collect()}
+    assert got == {1: (2, 2), 2: (0, 1)}

@@ -18,13 +18,17 @@ from touchline.runtime import new_run_dir
 from touchline.streaming import tables as stt
 
 RESULT_KEY, RESULT_ORDER = ("fixture_id",), "ingested_at"
+# Long-running streams fold their change log into a snapshot every this many micro-batches.
+COMPACT_EVERY = 100
 
 
 def maintain_latest_results(spark: SparkSession, source_dir: str, glob: str, root: str) -> DataFrame:
     """Fold result files arriving in ``source_dir`` into the latest-delivery table under ``root``."""
     schema = _first_schema(spark, source_dir, glob)
     stream = stt.file_stream(spark, source_dir, schema, glob=glob)
-    stt.maintain_latest(stream, RESULT_KEY, RESULT_ORDER, f"{root}/results_log", f"{root}/_checkpoints/results")
+    stt.maintain_latest(
+        stream, RESULT_KEY, RESULT_ORDER, f"{root}/results_log", f"{root}/_checkpoints/results", compact_every=COMPACT_EVERY
+    )
     return stt.current_latest(spark, f"{root}/results_log", schema, RESULT_KEY, RESULT_ORDER)
 
 
@@ -89,6 +93,7 @@ def maintain_live_standings(spark: SparkSession, source_dir: str, glob: str, roo
         f"{root}/_checkpoints/standings",
         on_batch=refresh,
         partition_cols=("league_id", "season"),
+        compact_every=COMPACT_EVERY,
     )
     current = spark.read.parquet(table)
     return current.select(
@@ -109,7 +114,9 @@ def maintain_latest_cards(spark: SparkSession, source_dir: str, glob: str, root:
     schema = _first_schema(spark, source_dir, glob)
     stream = stt.file_stream(spark, source_dir, schema, glob=glob).select(*pl.CARD_COLUMNS)
     card_schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).select(*pl.CARD_COLUMNS).schema
-    stt.maintain_latest(stream, pl.IDENTITY, "row_seq", f"{root}/cards_log", f"{root}/_checkpoints/cards")
+    stt.maintain_latest(
+        stream, pl.IDENTITY, "row_seq", f"{root}/cards_log", f"{root}/_checkpoints/cards", compact_every=COMPACT_EVERY
+    )
     return stt.current_latest(spark, f"{root}/cards_log", card_schema, pl.IDENTITY, "row_seq")
 
 
