@@ -79,3 +79,20 @@ def test_prepared_players_share_keys_with_attributes(spark, sf001):
     resolved = pl.league_players_resolved(spark, sf001).count()
     assert sorted({r["player_id"] for r in rows}) == list(range(resolved))
     assert all(1.0 <= r["market_value_in_m_eur"] <= 50.0 for r in rows if r["value_source"] == "imputed")
+
+
+def test_ordinal_within_groups_matches_a_plain_ranking(spark):
+    import random
+
+    from touchline.operators.ordinal import ordinal_within
+
+    rng = random.Random(7)
+    # One hot group holding most rows, plus small ones; ties on the bucket are broken by the order.
+    rows = [("hot" if rng.random() < 0.7 else f"g{rng.randint(1, 5)}", rng.randint(1, 30), rng.random(), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, day int, t double, id int")
+    got = {r["id"]: r["position"] for r in ordinal_within(df, ["grp"], "day", ["t", "id"]).collect()}
+    expected = {}
+    for grp in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == grp), key=lambda r: (r[1], r[2], r[3]))
+        expected.update({r[3]: i + 1 for i, r in enumerate(ordered)})
+    assert got == expected

@@ -54,3 +54,31 @@ def shuffled_keys(
     start = (F.col("_offset") + F.col("_before")).cast("bigint")
     last = (start + F.col("_copies") - 1).cast("bigint")
     return placed.select(*cols, F.explode(F.sequence(start, last)).alias(id_col))
+
+
+def ordinal_within(
+    df: DataFrame,
+    group_cols: list[str],
+    bucket_col: str,
+    order_cols: list[str],
+    position_col: str = "position",
+) -> DataFrame:
+    """Add ``position_col``: 1-based rank of each row within its group, ordered by ``bucket_col``
+    then ``order_cols`` (a total order).
+
+    ``bucket_col`` must lead the order (such as the date of a kickoff ordered by date and time).
+    Rows are counted per (group, bucket); running offsets over those counts (one row per bucket)
+    place each bucket, and rows are numbered inside their bucket. A group holding a third of all
+    rows is therefore sorted bucket by bucket across many tasks, not in one.
+    """
+    keys = [*group_cols, bucket_col]
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*group_cols).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
+    numbered = df.withColumn("_n", F.row_number().over(within))
+    return (
+        numbered.join(offsets, keys, "left")
+        .withColumn(position_col, (F.col("_offset") + F.col("_n")).cast("bigint"))
+        .drop("_offset", "_n")
+    )

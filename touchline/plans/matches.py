@@ -5,8 +5,8 @@ Every job here first keeps each fixture's latest delivery, then:
 
 * splits the kickoff text into the local date and wall-clock time, never shifting by the offset;
 * numbers each league season's fixtures in kickoff order and cuts them into matchdays of ten, so a
-  postponed match changes matchday (a window partitioned by league season: at most one season's
-  fixtures per sort, however large the feed grows);
+  postponed match changes matchday (numbered date by date, so even a season holding a large share
+  of the feed is never sorted in one task);
 * assigns each match a referee uniformly with replacement, repeatably for a seed;
 * splits matches into the initial load (matchday below 30) and the later batch.
 
@@ -15,12 +15,13 @@ The per-side statistics are stacked into one row per side, counts zero-filled an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import draws
 from touchline.functions import text as tx
 from touchline.operators.dedup import keep_latest
+from touchline.operators.ordinal import ordinal_within
 from touchline.sources.tables import read_table
 
 INITIAL, LATER = "initial", "later"
@@ -56,9 +57,14 @@ def kickoff_date_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_matchday(latest: DataFrame) -> DataFrame:
-    """Add ``position`` (1-based kickoff order within the league season) and ``matchday_number``."""
-    w = Window.partitionBy("league_id", "season").orderBy("match_date", "match_time", "fixture_id")
-    ordered = with_kickoff(latest).withColumn("position", F.row_number().over(w).cast("bigint"))
+    """Add ``position`` (1-based kickoff order within the league season) and ``matchday_number``.
+
+    The order is kickoff date, time, then fixture id; positions are numbered date by date (see
+    :func:`touchline.operators.ordinal.ordinal_within`), so no task sorts a whole season.
+    """
+    ordered = ordinal_within(
+        with_kickoff(latest), ["league_id", "season"], "match_date", ["match_time", "fixture_id"]
+    )
     return ordered.withColumn(
         "matchday_number",
         ((F.col("position") - 1) / F.lit(FIXTURES_PER_MATCHDAY)).cast("int") + F.lit(1),
