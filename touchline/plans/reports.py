@@ -19,6 +19,7 @@ from touchline.functions import draws
 from touchline.plans import dimensions as dims
 from touchline.plans import matches as mt
 from touchline.plans import players as pl
+from touchline.operators.ordinal import ordinal_within
 from touchline.plans.warehouse import ATTRIBUTES
 from touchline.sources.tables import read_table
 
@@ -298,12 +299,13 @@ def club_form_guide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``form`` holds the results (W, D, L) of the club's last five played fixtures in kickoff order,
     oldest first, and ``form_points`` their points; ``games`` counts the club's played fixtures so
-    far. The window is partitioned by club and season, so it sorts one club's season at a time.
+    far. Fixtures are numbered per club with the bucketed ordinal, and each result is sent to the
+    five positions whose form it belongs to by an equi-join on (club, position), so no task ever
+    sorts one club's whole history.
     """
     latest = mt.with_kickoff(played_fixtures(read_table(spark, tables_dir, "fixture_results")))
-    sides = club_results(latest.withColumnRenamed("match_date", "_d").withColumnRenamed("match_time", "_t"))
-    kickoff = latest.select("fixture_id", "match_date", "match_time")
-    rows = sides.join(kickoff, "fixture_id")
+    sides = club_results(latest.drop("match_date", "match_time"))
+    rows = sides.join(latest.select("fixture_id", "match_date", "match_time"), "fixture_id")
     letter = (
         F.when(F.col("goals_for") > F.col("goals_against"), F.lit("W"))
         .when(F.col("goals_for") == F.col("goals_against"), F.lit("D"))
@@ -314,18 +316,29 @@ def club_form_guide(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("goals_for") == F.col("goals_against"), DRAW_POINTS)
         .otherwise(0)
     )
-    order = Window.partitionBy("league_id", "season", "club_id").orderBy("match_date", "match_time", "fixture_id")
-    last = order.rowsBetween(-(FORM_LENGTH - 1), Window.currentRow)
-    rated = rows.withColumn("_result", letter).withColumn("_points", points)
-    return rated.select(
-        "league_id",
-        "season",
-        "club_id",
+    club = ["league_id", "season", "club_id"]
+    numbered = ordinal_within(rows, club, "match_date", ["match_time", "fixture_id"], "games").withColumn(
+        "_result", letter
+    ).withColumn("_points", points)
+    # A result counts towards the form at its own position and the next FORM_LENGTH - 1 positions.
+    contributions = numbered.select(
+        *club,
+        F.explode(F.sequence(F.lit(0), F.lit(FORM_LENGTH - 1))).alias("_age"),
+        F.col("games").alias("_from"),
+        "_result",
+        "_points",
+    ).withColumn("games", F.col("_from") + F.col("_age"))
+    gathered = contributions.groupBy(*club, "games").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("_from"), F.col("_result")))).alias("_recent"),
+        F.sum("_points").cast("bigint").alias("form_points"),
+    )
+    return numbered.select(*club, "fixture_id", "match_date", "games").join(gathered, [*club, "games"]).select(
+        *club,
         "fixture_id",
         "match_date",
-        F.row_number().over(order).cast("int").alias("games"),
-        F.array_join(F.collect_list("_result").over(last), "").alias("form"),
-        F.sum("_points").over(last).cast("bigint").alias("form_points"),
+        F.col("games").cast("int").alias("games"),
+        F.array_join(F.transform("_recent", lambda r: r["_result"]), "").alias("form"),
+        "form_points",
     )
 
 
