@@ -407,9 +407,13 @@ def fixture_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     sides = latest.select(*cols, F.col("home_team_id").alias("club_id")).unionByName(
         latest.select(*cols, F.col("away_team_id").alias("club_id"))
     )
-    order = Window.partitionBy("league_id", "season", "club_id").orderBy("match_date", "match_time", "fixture_id")
-    rest = F.datediff(F.col("match_date"), F.lag("match_date").over(order))
-    rested = sides.withColumn("_rest", rest)
+    club = ["league_id", "season", "club_id"]
+    # Each fixture meets the club's previous one by an equi-join on position, not a per-club window.
+    numbered = ordinal_within(sides, club, "match_date", ["match_time", "fixture_id"], "_pos")
+    previous = numbered.select(*club, (F.col("_pos") + 1).alias("_pos"), F.col("match_date").alias("_prev_date"))
+    rested = numbered.join(previous, [*club, "_pos"], "left").withColumn(
+        "_rest", F.datediff(F.col("match_date"), F.col("_prev_date"))
+    )
     return rested.groupBy("league_id", "season", "club_id").agg(
         F.count(F.lit(1)).alias("fixtures"),
         F.min("_rest").alias("min_rest_days"),
