@@ -9,10 +9,11 @@ pairs that cannot link.
    ``SCREEN`` smallest token hashes, at most a quarter of all its tokens may be its own alone. Most
    documents fail this and leave at once.
 3. The rest are partitioned into groups of similar documents. Documents with the same smallest hash,
-   under several hash functions, are compared with one leader, and those that link form a group.
+   are compared with one of them as the leader, and those that link form a group. Each of several hash
+   functions picks its own leaders at random, so members that miss one leader meet another.
 4. The matrix holds the union of each group's tokens. A document's overlap with the unions of other
-   groups bounds its similarity to every member. Only groups that the bound allows are opened, and the
-   document is compared with their members.
+   groups bounds its similarity to every member that is as large or larger; smaller members ask in
+   their turn. Only groups that the bound allows are opened, and documents are compared with members.
 5. Links are joined into components.
 
 Before tokens are shuffled in step 2, each task reduces a token to two of the documents that have it,
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +41,9 @@ SIMILAR = 75
 #: Share of a document's tokens, smallest hashes first, that the first screening looks at, in hundredths.
 SCREEN = 40
 #: Hash functions that propose groups.
-PROPOSALS = 6
+PROPOSALS = 8
+#: About how many members of a group are compared at once.
+BLOCK_MEMBERS = 500
 #: About how many tokens one task of the screening compares.
 BUCKET_TOKENS = 2_000_000
 LINKS = ["n_shingles", "component_id", "first"]
@@ -52,6 +55,16 @@ def _alone(size: str) -> str:
     return f"floor({size} * {100 - SIMILAR} / 100)"
 
 
+def _alone_in_smaller(size: str) -> str:
+    """The same for a partner that has as many tokens or more, which must then be nearly all of these."""
+    return f"floor({size} * {100 - SIMILAR} / {100 + SIMILAR})"
+
+
+def _largest_partner(size: str, overlap: str) -> str:
+    """The most tokens that a linked document can have if at most ``overlap`` are shared."""
+    return f"floor({overlap} * {100 + SIMILAR} / {SIMILAR}) - {size}"
+
+
 def _screened(size: int) -> int:
     return -(-size * SCREEN // 100)
 
@@ -200,42 +213,119 @@ def _token_lists(sets: DataFrame) -> DataFrame:
     return sets.select("node", "size", "tokens").mapInArrow(spread, "node long, size long, token long")
 
 
+def _leader_links(sets: DataFrame, order: Column, members: DataFrame | None = None) -> DataFrame:
+    """Links of nodes to the first by ``order`` among those with the same smallest hash, for each function.
+
+    With ``members``, only nodes of different groups are compared.
+    """
+    proposed = sets.select("*", F.posexplode("least").alias("function", "hash"))
+    leaders = proposed.groupBy("function", "hash").agg(F.min_by("node", order).alias("b"), F.count("*").alias("n"))
+    pairs = proposed.select("function", "hash", F.col("node").alias("a")).join(leaders.where("n > 1"), ["function", "hash"])
+    pairs = pairs.where("a <> b").select("a", "b").distinct()
+    if members is not None:
+        one, two = (members.select(F.col("node").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab")
+        pairs = pairs.join(one, "a").join(two, "b").where("group_a <> group_b").select("a", "b")
+    return _verify(pairs, sets)
+
+
+def _members(sets: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """Each node's group: those that links connect."""
+    groups = connected_components(links, f"{folder}/components")
+    named = sets.select("node", "size").join(groups, "node", "left")
+    return materialize(named.select("node", "size", F.coalesce("component", "node").alias("group")), f"{folder}/members")
+
+
 def _links(sets: DataFrame, folder: str) -> DataFrame:
     """Enough links between nodes to connect all that are connected by links."""
-    # Groups: everyone is compared with the leader among those with the same smallest hash.
-    proposed = sets.select("node", F.posexplode("least").alias("function", "least"))
-    leaders = proposed.groupBy("function", "least").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = proposed.join(leaders, ["function", "least"]).where("node <> b").select(F.col("node").alias("a"), "b")
-    links = materialize(_verify(pairs.distinct(), sets), f"{folder}/leader-links")
-    grouped = materialize(connected_components(links, f"{folder}/groups"), f"{folder}/grouped")
-    groups = sets.select("node", "size").join(grouped, "node", "left")
-    groups = materialize(groups.withColumn("group", F.coalesce("component", "node")).drop("component"), f"{folder}/members")
+    at_random = F.struct(F.xxhash64("node", "function"), "node")
+    links = materialize(_leader_links(sets, at_random), f"{folder}/leader-links")
+    members = _members(sets, links, f"{folder}/groups")
 
     # The matrix: which groups have a token. A token of one group alone can't link two groups.
-    owned = _token_lists(sets).join(groups.select("node", "group"), "node")
+    owned = _token_lists(sets).join(members.select("node", "group"), "node")
     spread = owned.groupBy("token").agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.count("*").alias("owners"))
     spread = materialize(spread.where("g1 <> g2").select("token", "owners"), f"{folder}/shared-tokens")
-    shared = materialize(owned.join(spread, "token"), f"{folder}/shared")
-    within_reach = shared.groupBy("node", "size").agg(F.count("*").alias("shared")).where(f"shared >= size - {_alone('size')}")
-    asking = shared.join(within_reach.select("node"), "node")
+    shared = materialize(owned.drop("group").join(spread, "token"), f"{folder}/shared")
+    counts = materialize(shared.groupBy("node").agg(F.count("*").alias("shared")), f"{folder}/shared-counts")
+
+    # Those with the fewest tokens of their own are the most typical: they lead a second time.
+    typical = F.struct(F.col("size") - F.col("shared"), "node")
+    more = materialize(_leader_links(sets.join(counts, "node"), typical, members), f"{folder}/more-links")
+    links = links.unionByName(more)
+    members = _members(sets, links, f"{folder}/more-groups")
+    shared = shared.join(members.select("node", "group"), "node").join(counts, "node")
+
     # Of a document's rarest tokens, one more than its partner may lack: at least one is in the partner's
     # group. Tokens of its own group alone are the rarest and come first, so only the rest are looked up.
+    lacking = _alone_in_smaller("size")
     rarest = Window.partitionBy("node").orderBy("owners", "token")
-    ranked = asking.withColumn("rank", F.row_number().over(rarest)).join(within_reach.drop("size"), "node")
-    probes = ranked.where(f"rank <= {_alone('size')} + 1 - (size - shared)")
-    probes = materialize(probes.select("node", "size", "group", "token"), f"{folder}/probes")
-    matrix = shared.join(probes.select("token").distinct(), "token").select("token", F.col("group").alias("other")).distinct()
-    reached = probes.join(matrix, "token").where("group <> other").select("node", "other").distinct()
-    reached = materialize(reached, f"{folder}/reached")
-
-    # The bound: overlap with the union of a group's tokens.
-    unions = shared.join(reached.select(F.col("other").alias("group")).distinct(), "group")
-    unions = unions.select(F.col("group").alias("other"), "token").distinct()
-    overlaps = shared.join(reached, "node").select("node", "size", "other", "token").join(unions, ["other", "token"])
-    opened = overlaps.groupBy("node", "size", "other").agg(F.count("*").alias("overlap")).where(f"overlap >= size - {_alone('size')}")
-    members = groups.select(F.col("node").alias("b"), F.col("group").alias("other"))
-    pairs = opened.join(members, "other").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
-    return links.unionByName(materialize(_verify(pairs.distinct(), sets), f"{folder}/group-links"))
+    probes = shared.where(f"shared >= size - {lacking}").withColumn("rank", F.row_number().over(rarest))
+    probes = probes.where(f"rank <= {lacking} + 1 - (size - shared)")
+    probes = materialize(probes.select("node", "size", "shared", "group", "token"), f"{folder}/probes")
+    # A member can only link to documents of some sizes, given how many of its tokens other groups have.
+    matrix = shared.join(probes.select("token").distinct(), "token").withColumn("reach", F.expr(_largest_partner("size", "shared")))
+    matrix = matrix.groupBy("token", F.col("group").alias("other")).agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max("reach").alias("reach")
+    )
+    near = f"group <> other and most >= size and reach >= size and least <= {_largest_partner('size', 'shared')}"
+    reached = materialize(probes.join(matrix, "token").where(near).select("node", "other").distinct(), f"{folder}/reached")
+
+    return links.unionByName(materialize(_open_groups(reached, members, sets), f"{folder}/group-links"))
+
+
+def _open_groups(reached: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the groups that ``reached`` (``node``, ``other``) pairs up.
+
+    The members of the smaller group are the queries. Both sides come in blocks, so a task holds a
+    bounded part of a group, and a group's token sets travel once for each block of queries.
+    """
+    sizes = members.groupBy("group").agg(F.count("*").alias("n"))
+    one, two = (sizes.select(F.col("group").alias(x), F.struct("n", F.col("group").alias("name")).alias(f"of_{x}")) for x in "ab")
+    pairs = reached.join(members, "node").select(F.col("group").alias("a"), F.col("other").alias("b")).distinct()
+    pairs = pairs.join(one, "a").join(two, "b").select(
+        F.least("of_a", "of_b").alias("asking"), F.greatest("of_a", "of_b").alias("host")
+    )
+    pairs = pairs.distinct().select("asking.name", F.col("host.name").alias("host"), F.col("host.n").alias("hosted"))
+    queries = pairs.join(members.select(F.col("group").alias("name"), "node"), "name").select("host", "hosted", "node")
+    hosts = queries.groupBy("host").agg(F.count("*").alias("queries"))
+
+    def block(rows: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.ceil(F.col(rows) / BLOCK_MEMBERS)).cast("long")
+
+    def blocks(rows: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(rows) / BLOCK_MEMBERS) - 1))
+
+    asked = queries.join(hosts, "host").select("host", "node", block("queries").alias("part"), blocks("hosted").alias("block"))
+    hosting = members.withColumnRenamed("group", "host").join(hosts, "host").join(sizes.withColumnRenamed("group", "host"), "host")
+    hosting = hosting.select("host", "node", block("n").alias("block"), blocks("queries").alias("part"))
+    keys = ["host", "part", "block"]
+    # New names tell the two uses of the same tables apart.
+    columns = [F.col(name).alias(name) for name in [*keys, "node", "tokens"]]
+    asked, hosting = (rows.join(sets.select("node", "tokens"), "node").select(*columns) for rows in (asked, hosting))
+    return asked.groupBy(*keys).cogroup(hosting.groupBy(*keys)).applyInArrow(_open_block, "a long, b long")
+
+
+def _open_block(queries: pa.Table, members: pa.Table) -> pa.Table:
+    """A link into the block for each query that has one; the block's members are connected already."""
+    links = []
+    if len(queries) and len(members):
+        own = [np.frombuffer(x.as_py(), np.uint64) for x in members.column("tokens")]
+        sizes = np.array([len(tokens) for tokens in own])
+        order = np.argsort(every := np.concatenate(own), kind="stable")
+        every, owner = every[order], np.repeat(np.arange(len(own)), sizes)[order]
+        for node, value in zip(queries.column("node"), queries.column("tokens"), strict=True):
+            tokens = np.frombuffer(value.as_py(), np.uint64)
+            first, last = np.searchsorted(every, tokens, "left"), np.searchsorted(every, tokens, "right")
+            # The bound: no member shares more than the union of all does.
+            if 100 * np.count_nonzero(last > first) < SIMILAR * len(tokens):
+                continue
+            runs = last - first
+            places = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + np.repeat(first, runs)
+            both = np.bincount(owner[places], minlength=len(own))
+            similar = np.flatnonzero(100 * both >= SIMILAR * (len(tokens) + sizes - both))
+            if len(similar):
+                links.append((node.as_py(), members.column("node")[int(similar[0])].as_py()))
+    return pa.table([pa.array(x, pa.int64()) for x in (zip(*links, strict=True) if links else ([], []))], ["a", "b"])
 
 
 def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", columns: list[str] | None = None) -> DataFrame:
