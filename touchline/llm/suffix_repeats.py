@@ -249,6 +249,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", doc_i
     found = rows.select("id", "mark", "text").mapInArrow(
         find, "id string, mark long, begin int, count int, anchor long, content long"
     )
+    found = materialize(found, f"{folder}/found")
     shared = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     stretches = materialize(found.join(materialize(shared, f"{folder}/anchors"), "anchor"), f"{folder}/stretches")
     source = rows.select("id", "mark", F.col("text").cast("binary").alias("bytes"))
