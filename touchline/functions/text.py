@@ -153,7 +153,8 @@ def kickoff_date(c: Column | str) -> Column:
 
 
 def kickoff_time(c: Column | str) -> Column:
-    return F.date_format(kickoff_local(c), "HH:mm:ss")
+    # From the text: formatting a zoneless timestamp would pass through the session's zone.
+    return F.substring(kickoff_local(c).cast("string"), 12, 8)
 
 
 def utc_offset_seconds(c: Column | str) -> Column:

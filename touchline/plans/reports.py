@@ -427,7 +427,7 @@ def possession_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Input: prepared team-stat rows (repeats removed) with a possession value, joined to the played
     fixture's result for that side; a side row whose club played neither side of the fixture is
-    left out.
+    left out. Possession outside 0 to 100 has the band ``other``.
     """
     results = read_table(spark, tables_dir, "fixture_results")
     n = read_table(spark, tables_dir, "referee_sheet").count()
@@ -447,8 +447,7 @@ def possession_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
         band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
     n_rows = F.count(F.lit(1))
     return (
-        joined.withColumn("possession_band", band)
-        .where(F.col("possession_band").isNotNull())
+        joined.withColumn("possession_band", band.otherwise("other"))
         .groupBy("league_id", "season", "possession_band")
         .agg(
             n_rows.alias("sides"),

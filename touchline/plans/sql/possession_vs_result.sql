@@ -27,7 +27,7 @@ stats AS (
 banded AS (
   SELECT o.league_id, o.season, o.gf, o.ga,
     CASE WHEN s.possession BETWEEN 0 AND 39 THEN '0-39' WHEN s.possession BETWEEN 40 AND 49 THEN '40-49'
-         WHEN s.possession BETWEEN 50 AND 59 THEN '50-59' WHEN s.possession BETWEEN 60 AND 100 THEN '60-100' END AS possession_band
+         WHEN s.possession BETWEEN 50 AND 59 THEN '50-59' WHEN s.possession BETWEEN 60 AND 100 THEN '60-100' ELSE 'other' END AS possession_band
   FROM stats s JOIN outcome o USING (match_id, club_id)
   WHERE s.possession IS NOT NULL
 )
@@ -35,4 +35,4 @@ SELECT league_id, season, possession_band, count(*) AS sides,
   avg(CASE WHEN gf > ga THEN 1.0 ELSE 0.0 END) AS win_share,
   avg(CASE WHEN gf = ga THEN 1.0 ELSE 0.0 END) AS draw_share,
   avg(CASE WHEN gf < ga THEN 1.0 ELSE 0.0 END) AS loss_share
-FROM banded WHERE possession_band IS NOT NULL GROUP BY ALL
+FROM banded GROUP BY ALL
