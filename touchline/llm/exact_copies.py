@@ -46,7 +46,7 @@ def mark_exact_copies(
     shared = rows.select(digit).groupBy("digit").count().where("count > 1")
     shared = materialize(shared.select("digit", F.monotonically_increasing_id().alias("group")), f"{folder}/digits-0")
     # Nobody ends at the first digit: rows in shared groups get a number of their own when written.
-    level = materialize(
+    level = tables.pinned(
         rows.select("*", digit)
         .join(shared, "digit", "left")
         .select(
@@ -55,8 +55,7 @@ def mark_exact_copies(
             "group",
             F.when(F.col("group").isNotNull(), F.col("bytes")).alias("bytes"),
             F.monotonically_increasing_id().alias("number"),
-        ),
-        f"{folder}/level-0",
+        )
     )
     alone = [F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")]
     settled = [level.where("group is null").select("row", *alone)]
@@ -73,7 +72,7 @@ def mark_exact_copies(
         )
         groups = materialize(groups, f"{folder}/digits-{step}")
         ended = F.length("digit") < width
-        level = materialize(
+        level = tables.pinned(
             split.join(groups, ["group", "digit"], "left").select(
                 "row",
                 "id",
@@ -82,8 +81,7 @@ def mark_exact_copies(
                 "top",
                 F.when(~ended, F.col("next")).alias("group"),
                 F.when(~ended & F.col("next").isNotNull(), F.col("bytes")).alias("bytes"),
-            ),
-            f"{folder}/level-{step}",
+            )
         )
         settled.append(level.where("size is null").select("row", *alone))
         settled.append(

@@ -203,7 +203,7 @@ def judge_quality(
     )
     counted = text_statistics(rows, "text").drop("text")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    counted = materialize(counted.withColumns({"base_failed": failed, "x": _vector()}), f"{folder}/counts")
+    counted = tables.pinned(counted.withColumns({"base_failed": failed, "x": _vector()}))
 
     numbers = counted.where("not base_failed").groupBy("peers").agg(F.count("*").alias("n"))
     few = F.col("n") < LEAST_DOCUMENTS

@@ -338,6 +338,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", co
     columns returned. An empty table gives an empty result.
     """
     folder = new_run_dir(docs.sparkSession, "shingle-join")
+    work = f"{folder}/work"
     returned = [name for name in columns or docs.columns if name not in LINKS]
     whole = docs.select(
         F.struct(docs[doc_id].alias("id"), *[docs[f"`{name}`"] for name in returned if name != text]).alias("row"),
@@ -349,15 +350,16 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", co
     members = measured.mapInArrow(
         _measure, T.StructType([measured.schema["number"], measured.schema["id"], *_SIZES])
     )
-    members = materialize(members, f"{folder}/sizes")
+    members = materialize(members, f"{work}/sizes")
     same = ["size", "digest", "check"]
     nodes = members.where("size > 0").groupBy(*same).agg(F.min("number").alias("number"))
-    nodes = materialize(nodes.withColumn("node", F.col("number")), f"{folder}/nodes")
+    nodes = materialize(nodes.withColumn("node", F.col("number")), f"{work}/nodes")
 
-    sets = _candidates(whole, nodes, folder)
-    components = materialize(connected_components(_links(sets, folder), f"{folder}/components"), f"{folder}/connected")
+    sets = _candidates(whole, nodes, work)
+    components = materialize(connected_components(_links(sets, work), f"{work}/components"), f"{work}/connected")
     placed = nodes.join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     placed = materialize(members.join(placed, same, "left").select("number", "id", "size", "component"), f"{folder}/placed")
+    tables.remove_own(docs.sparkSession, work)
     leader = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "number")).alias("leader")
     leaders = placed.where("component is not null").groupBy("component").agg(leader)
     named = placed.join(leaders, "component", "left").select(

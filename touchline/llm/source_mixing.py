@@ -72,7 +72,7 @@ def mix_sources(
         F.xxhash64(docs[doc_id], F.lit(seed)).alias("draw"),
         F.monotonically_increasing_id().alias("number"),
     )
-    rows = materialize(sized, f"{folder}/rows")
+    rows = tables.pinned(sized)
     sized = rows.drop("row")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = materialize(source_targets(totals, weights, most), f"{folder}/targets")

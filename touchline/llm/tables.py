@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.runtime import shared_root
+
 #: One or more of the characters that separate words: space, tab, line feed, VT, FF, carriage return.
 SPACES = "[\\x20\\x09-\\x0D]+"
 
@@ -15,6 +17,22 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """``rows``, written once to the shared checkpoint folder.
+
+    For tables that carry whole documents: with ``spark.cleaner.referenceTracking.cleanCheckpoints``,
+    Spark removes them when nothing refers to them any more.
+    """
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Removes a folder that the calling operator has made in this run and no longer reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; a missing text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
