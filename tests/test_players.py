@@ -96,3 +96,12 @@ def test_ordinal_within_groups_matches_a_plain_ranking(spark):
         ordered = sorted((r for r in rows if r[0] == grp), key=lambda r: (r[1], r[2], r[3]))
         expected.update({r[3]: i + 1 for i, r in enumerate(ordered)})
     assert got == expected
+
+
+def test_many_copies_of_one_row_are_numbered_without_gaps(spark):
+    n = 150_000
+    df = spark.range(n).selectExpr("if(id < 1000, id, -1) AS k")
+    keyed = shuffled_keys(df, seed=3, salt="s")
+    ids = sorted(r["surrogate_id"] for r in keyed.collect())
+    assert ids == list(range(n))
+    assert keyed.where("k = -1").count() == n - 1000

@@ -7,8 +7,8 @@ broadcast by a proven size bound), and numbers rows inside each range with a win
 by the range.
 
 Repeated rows are first folded into one row with a copy count and expanded again at the end, so a
-row repeated a third of the table is never sorted in one task: its ids are a consecutive block
-generated by ``sequence``.
+row repeated a third of the table is never sorted in one task: its ids are consecutive, cut into blocks
+of at most ``BLOCK`` ids that are spread over the tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS_LOG2 = 12
+#: Most ids of a repeated row that one array holds.
+BLOCK = 65_536
 
 
 def shuffled_keys(
@@ -52,8 +54,17 @@ def shuffled_keys(
     )
     placed = hashed.join(F.broadcast(offsets), "_bucket")
     start = (F.col("_offset") + F.col("_before")).cast("bigint")
-    last = (start + F.col("_copies") - 1).cast("bigint")
-    return placed.select(*cols, F.explode(F.sequence(start, last)).alias(id_col))
+    blocks = placed.select(*cols, start.alias("_start"), "_copies")
+    for size in (BLOCK * BLOCK, BLOCK):
+        numbers = F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_copies - 1) div {size}"))
+        before = F.col("_block") * F.lit(size)
+        blocks = blocks.withColumn("_block", F.explode(numbers)).select(
+            *cols,
+            (F.col("_start") + before).alias("_start"),
+            F.least(F.lit(size).cast("bigint"), F.col("_copies") - before).alias("_copies"),
+        )
+    ids = F.sequence(F.col("_start"), F.col("_start") + F.col("_copies") - 1)
+    return blocks.repartition("_start").select(*cols, F.explode(ids).alias(id_col))
 
 
 def ordinal_within(
