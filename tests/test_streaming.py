@@ -237,3 +237,38 @@ def test_streams_compact_their_log_as_they_go(spark, scratch):
     assert os.path.exists(f"{log}_snapshots/upto=1/_SUCCESS")
     got = {r["fixture_id"]: (r["goals_home"], r["goals_away"]) for r in stt.current_latest(spark, log, schema, ["fixture_id"], "ingested_at").collect()}
     assert got == {1: (2, 2), 2: (0, 1)}
+
+
+def test_live_standings_follow_moved_and_withdrawn_results(spark, scratch):
+    source, root = f"{scratch}/landing", f"{scratch}/state"
+    os.makedirs(source)
+
+    def in_season(row, season):
+        return (*row[:2], season, *row[3:])
+
+    files = [
+        [_result(1, 10, 20, 1, 0, 10), _result(2, 20, 30, 2, 2, 10), in_season(_result(3, 10, 30, 4, 0, 10), 2022)],
+        # Fixture 1 moves to another season, and the only result of 2022 is withdrawn.
+        [in_season(_result(1, 10, 20, 1, 0, 11), 2023), in_season(_result(3, 10, 30, None, None, 11), 2022)],
+        # An older delivery arrives late and changes nothing.
+        [_result(1, 10, 20, 9, 9, 9)],
+    ]
+    for number, rows in enumerate(files):
+        _land(spark, rows, _RESULTS, source, f"{number}.parquet")
+        standings = feeds.maintain_live_standings(spark, source, "*.parquet", root)
+        delivered = [row for earlier in files[: number + 1] for row in earlier]
+        assert _same(standings, reports.standings(spark.createDataFrame(delivered, _RESULTS)))
+
+
+def test_counted_rows_compact_their_log_as_they_go(spark, scratch):
+    from touchline.streaming import tables as stt
+
+    source, log = f"{scratch}/landing", f"{scratch}/log"
+    os.makedirs(source)
+    for number, rows in enumerate([[("a",), ("a",)], [("a",), ("b",)]]):
+        _land(spark, rows, "k string", source, f"{number}.parquet")
+    stream = stt.file_stream(spark, source, spark.read.parquet(source).schema)
+    stt.maintain_distinct_counts(stream, log, f"{scratch}/checkpoint", compact_every=1)
+    assert os.path.exists(f"{log}_snapshots/upto=1/_SUCCESS")
+    counts = stt.current_distinct_counts(spark, log, spark.read.parquet(f"{log}/batch_id=0").schema)
+    assert {r["k"]: r["copies"] for r in counts.collect()} == {"a": 3, "b": 1}

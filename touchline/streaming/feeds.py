@@ -2,22 +2,28 @@
 
 Each job reads its landing table as a file stream and maintains a table through change logs
 (:mod:`touchline.streaming.tables`). The live standings table is partitioned by league season; a
-micro-batch recomputes only the seasons it touched and replaces those partitions, so a late
+micro-batch recomputes only the seasons its fixtures are or were in and replaces those partitions, so a late
 correction revises the points already counted instead of adding to them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.operators.dedup import keep_latest
 from touchline.plans import players as pl
 from touchline.plans import reports as rp
-from touchline.runtime import new_run_dir
+from touchline.runtime import materialize, new_run_dir
 from touchline.streaming import tables as stt
 
 RESULT_KEY, RESULT_ORDER = ("fixture_id",), "ingested_at"
+SEASON = ("league_id", "season")
 # Long-running streams fold their change log into a snapshot every this many micro-batches.
 COMPACT_EVERY = 100
 
@@ -58,29 +64,45 @@ STANDINGS_COLUMNS = (
 )
 
 
+def _same(columns: Sequence[str], prefix: str) -> Column:
+    """True where ``columns`` equal those named with ``prefix``; missing values equal each other."""
+    return reduce(and_, [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in columns])
+
+
+def _among(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows whose ``columns`` occur in ``others``."""
+    wanted = others.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    return rows.join(wanted, _same(columns, "_"), "left_semi")
+
+
 def maintain_live_standings(spark: SparkSession, source_dir: str, glob: str, root: str) -> DataFrame:
     """Standings kept current per micro-batch from result files arriving in ``source_dir``.
 
-    The result log is laid out by league season, so a batch re-reads only the seasons it touched.
+    A batch refreshes every league season that its fixtures are in or were in before, so a fixture moved
+    to another season, or one whose result was withdrawn, leaves no points behind.
     """
     schema = _first_schema(spark, source_dir, glob)
     log = f"{root}/results_log"
     table = f"{root}/standings"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        # The league seasons one micro-batch touches: a handful of rows, used to prune the log.
-        touched = batch.select("league_id", "season").distinct()
-        pairs = touched.collect()
-        logged = stt.read_log(spark, log, schema).where(
-            F.col("league_id").isin(sorted({p["league_id"] for p in pairs}))
-            & F.col("season").isin(sorted({p["season"] for p in pairs}))
+        logged = stt.read_log(spark, log, schema)
+        # The seasons that the batch's fixtures are in now, and those that they were in before.
+        touched = _among(logged, batch, RESULT_KEY).select(*SEASON).distinct()
+        touched = materialize(touched, f"{root}/touched_seasons/{batch_id}", replace_partial=True)
+        fixtures = _among(logged, touched, SEASON).select(*RESULT_KEY).distinct()
+        # A fixture counts only where its latest delivery puts it.
+        latest = keep_latest(_among(logged, fixtures, RESULT_KEY), list(RESULT_KEY), RESULT_ORDER)
+        table_rows = rp.standings(_among(latest, touched, SEASON))
+        # A season left without results keeps one row without a club, which replaces its old table.
+        refreshed = touched.select(*[F.col(c).alias(f"_{c}") for c in SEASON]).join(
+            table_rows, _same(SEASON, "_"), "left"
         )
-        results = logged.join(touched, ["league_id", "season"], "left_semi")
         (
-            rp.standings(results)
+            refreshed.select(*[F.col(f"_{c}").alias(c) for c in SEASON], *STANDINGS_COLUMNS[2:])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("league_id", "season")
+            .partitionBy(*SEASON)
             .parquet(table)
         )
 
@@ -92,10 +114,10 @@ def maintain_live_standings(spark: SparkSession, source_dir: str, glob: str, roo
         log,
         f"{root}/_checkpoints/standings",
         on_batch=refresh,
-        partition_cols=("league_id", "season"),
+        partition_cols=SEASON,
         compact_every=COMPACT_EVERY,
     )
-    current = spark.read.parquet(table)
+    current = spark.read.parquet(table).where("played is not null")
     return current.select(
         F.col("league_id").cast("bigint"),
         F.col("season").cast("int"),
@@ -159,7 +181,7 @@ def maintain_side_stats(spark: SparkSession, source_dir: str, root: str, globs:
             {f"{side}_team_id": "team_id", f"{side}_team_name": "team_name"}
         ).select(*SIDE_STAT_COLUMNS)
         log = f"{root}/{side}_log"
-        stt.maintain_distinct_counts(stream, log, f"{root}/_checkpoints/{side}")
+        stt.maintain_distinct_counts(stream, log, f"{root}/_checkpoints/{side}", compact_every=COMPACT_EVERY)
         logged_schema = T.StructType(stream.schema.fields + [T.StructField("copies", T.LongType())])
         parts.append(
             stt.current_distinct_counts(spark, log, logged_schema).select(F.lit(side).alias("side"), "*")
