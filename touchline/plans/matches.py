@@ -172,15 +172,12 @@ def team_stats_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def prepared_team_stats(home: DataFrame, away: DataFrame, matches: DataFrame) -> DataFrame:
-    """One warehouse row per side row: counts zero-filled, possession as an integer, matchday attached.
-
-    ``matches`` are prepared matches; a fixture missing there leaves matchday and load part NULL.
-    """
+def prepared_side_stats(home: DataFrame, away: DataFrame) -> DataFrame:
+    """One row per side row: counts zero-filled and possession as an integer."""
     stacked = stacked_side_stats(home, away)
     stacked = stacked.fillna(0, subset=list(STAT_COUNT_COLUMNS))
     possession = tx.percent_by_suffix(F.col("ball_possession"), trim=True, signed=True).value
-    rows = stacked.select(
+    return stacked.select(
         F.col("fixture_id").alias("match_id"),
         F.col("team_id").alias("club_id"),
         "is_home",
@@ -191,11 +188,18 @@ def prepared_team_stats(home: DataFrame, away: DataFrame, matches: DataFrame) ->
         F.col("team_name"),
         F.col("ball_possession").alias("ball_possession_text"),
     )
+
+
+def prepared_team_stats(home: DataFrame, away: DataFrame, matches: DataFrame) -> DataFrame:
+    """Warehouse rows of the side rows: prepared statistics with the matchday attached.
+
+    ``matches`` are prepared matches; a fixture missing there leaves matchday and load part NULL.
+    """
     days = matches.select("match_id", "matchday_number", "load_part")
-    return rows.join(days, "match_id", "left")
+    return prepared_side_stats(home, away).join(days, "match_id", "left")
 
 
-PREPARED_TEAM_STAT_COLUMNS = (
+SIDE_STAT_COLUMNS = (
     "match_id",
     "club_id",
     "is_home",
@@ -203,9 +207,8 @@ PREPARED_TEAM_STAT_COLUMNS = (
     "ball_possession",
     *STAT_COUNT_COLUMNS[5:],
     "expected_goals",
-    "matchday_number",
-    "load_part",
 )
+PREPARED_TEAM_STAT_COLUMNS = (*SIDE_STAT_COLUMNS, "matchday_number", "load_part")
 
 
 def _parts_of(df: DataFrame, entity: str) -> DataFrame:

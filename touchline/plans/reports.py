@@ -28,12 +28,12 @@ WIN_POINTS, DRAW_POINTS = 3, 1
 
 def played_fixtures(results: DataFrame) -> DataFrame:
     """Latest deliveries with both goals present."""
-    return mt.latest_results(results).where(F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull())
+    return mt.latest_results(results).dropna(subset=["goals_home", "goals_away"])
 
 
-def club_results(played: DataFrame) -> DataFrame:
-    """One row per (fixture, club) with goals for and against."""
-    cols = ["fixture_id", "league_id", "season"]
+def club_results(played: DataFrame, *carried: str) -> DataFrame:
+    """One row per (fixture, club) with goals for and against, and the ``carried`` columns."""
+    cols = ["fixture_id", "league_id", "season", *carried]
     home = played.select(
         *cols,
         F.col("home_team_id").alias("club_id"),
@@ -95,8 +95,9 @@ def report_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standings_by_matchday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative points, goal difference and position of every club after each matchday."""
     results = read_table(spark, tables_dir, "fixture_results")
-    days = mt.with_matchday(mt.latest_results(results)).select("fixture_id", "matchday_number")
-    per_club = club_results(played_fixtures(results)).join(days, "fixture_id", "inner")
+    # Unplayed fixtures count for the numbering.
+    played = mt.with_matchday(mt.latest_results(results)).dropna(subset=["goals_home", "goals_away"])
+    per_club = club_results(played, "matchday_number")
     per_day = per_club.groupBy("league_id", "season", "club_id", "matchday_number").agg(
         F.count(F.lit(1)).alias("_played"),
         F.sum(
@@ -194,14 +195,15 @@ def expected_goals_vs_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _season_stat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared team-stat rows, exact repeats removed, of fixtures in the results, with the season."""
-    results = read_table(spark, tables_dir, "fixture_results")
-    n = read_table(spark, tables_dir, "referee_sheet").count()
-    matches = mt.prepared_matches(results, n)
-    stats = mt.prepared_team_stats(
-        read_table(spark, tables_dir, "home_team_stats"), read_table(spark, tables_dir, "away_team_stats"), matches
-    ).select(*mt.PREPARED_TEAM_STAT_COLUMNS)
-    seasons = mt.latest_results(results).select(F.col("fixture_id").alias("match_id"), "season")
-    return stats.distinct().join(seasons, "match_id", "inner")
+    latest = mt.latest_results(read_table(spark, tables_dir, "fixture_results"))
+    seasons = latest.select(F.col("fixture_id").alias("match_id"), "season")
+    return _distinct_side_stats(spark, tables_dir).join(seasons, "match_id", "inner")
+
+
+def _distinct_side_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared statistics of every side, exact repeats removed."""
+    home, away = (read_table(spark, tables_dir, f"{side}_team_stats") for side in ("home", "away"))
+    return mt.prepared_side_stats(home, away).select(*mt.SIDE_STAT_COLUMNS).distinct()
 
 
 def discipline_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,8 +306,7 @@ def club_form_guide(spark: SparkSession, tables_dir: str) -> DataFrame:
     sorts one club's whole history.
     """
     latest = mt.with_kickoff(played_fixtures(read_table(spark, tables_dir, "fixture_results")))
-    sides = club_results(latest.drop("match_date", "match_time"))
-    rows = sides.join(latest.select("fixture_id", "match_date", "match_time"), "fixture_id")
+    rows = club_results(latest, "match_date", "match_time")
     letter = (
         F.when(F.col("goals_for") > F.col("goals_against"), F.lit("W"))
         .when(F.col("goals_for") == F.col("goals_against"), F.lit("D"))
@@ -430,13 +431,7 @@ def possession_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     left out. Possession outside 0 to 100 has the band ``other``.
     """
     results = read_table(spark, tables_dir, "fixture_results")
-    n = read_table(spark, tables_dir, "referee_sheet").count()
-    stats = mt.prepared_team_stats(
-        read_table(spark, tables_dir, "home_team_stats"),
-        read_table(spark, tables_dir, "away_team_stats"),
-        mt.prepared_matches(results, n),
-    ).select(*mt.PREPARED_TEAM_STAT_COLUMNS)
-    rows = stats.distinct().where(F.col("ball_possession").isNotNull())
+    rows = _distinct_side_stats(spark, tables_dir).where(F.col("ball_possession").isNotNull())
     outcome = club_results(played_fixtures(results)).select(
         F.col("fixture_id").alias("match_id"), "league_id", "season", "club_id", "goals_for", "goals_against"
     )
