@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.runtime import materialize, new_run_dir
+
 # Error codes, in precedence order.
 CONVERSION = 1  # a non-empty field does not convert to the column's type
 TYPE_DOMAIN = 2  # a value outside the range its storage type allows (unsigned byte, width)
@@ -63,6 +65,19 @@ def first_violation(rules: Sequence[Rule], column_order: Sequence[str]) -> tuple
     return code, column
 
 
+def first_holders(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], eligible: Column) -> DataFrame:
+    """One row per key without NULLs: ``_first_holder``, its first eligible row's order, and ``_rows``.
+
+    Each task combines its own rows first, so a hot key costs one partial row per task.
+    """
+    order = F.struct(*[F.col(c) for c in order_cols])
+    return (
+        df.dropna(subset=list(key_cols))
+        .groupBy(*key_cols)
+        .agg(F.min(F.when(eligible, order)).alias("_first_holder"), F.count(F.lit(1)).alias("_rows"))
+    )
+
+
 def earlier_holder(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -72,18 +87,12 @@ def earlier_holder(
 ) -> DataFrame:
     """Add ``flag_col``: true when an earlier eligible row (by ``order_cols``) holds the same key.
 
-    The first holder per key is found with a grouped ``min`` (combined map-side, so a hot key costs
-    one partial row per task) and joined back on the key; rows with a NULL key are never flagged.
+    The first holders of repeated keys are written before they are joined back, so that Spark can split
+    the rows of a hot key over several tasks; rows with a NULL key are never flagged.
     """
     order = F.struct(*[F.col(c) for c in order_cols])
-    non_null_key = F.lit(True)
-    for k in key_cols:
-        non_null_key = non_null_key & F.col(k).isNotNull()
-    firsts = (
-        df.where(eligible & non_null_key)
-        .groupBy(*key_cols)
-        .agg(F.min(order).alias("_first_holder"))
-    )
+    firsts = first_holders(df, key_cols, order_cols, eligible).where("_rows > 1").drop("_rows")
+    firsts = materialize(firsts, new_run_dir(df.sparkSession, "first-holders"))
     joined = df.join(firsts, list(key_cols), "left")
     return joined.withColumn(
         flag_col, F.coalesce(F.col("_first_holder") < order, F.lit(False))

@@ -112,7 +112,7 @@ WITH typed AS (
          WHEN regexp_full_match(trim(expected_goals), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(expected_goals) AS DOUBLE) END AS xg,
     trim(coalesce(expected_goals, '')) <> '' AND xg IS NULL AS bad_expected_goals,
     CASE WHEN trim(is_home) = '1' THEN true WHEN trim(is_home) = '0' THEN false END AS home_flag,
-    trim(coalesce(is_home, '')) <> '' AND home_flag IS NULL AS bad_is_home,
+    home_flag IS NULL AS bad_is_home,
     CASE WHEN trim(coalesce(matchday_number, '')) = '' THEN 0
          WHEN regexp_full_match(trim(matchday_number), '-?[0-9]+') THEN TRY_CAST(trim(matchday_number) AS INTEGER) END AS md,
     trim(coalesce(matchday_number, '')) <> '' AND md IS NULL AS bad_matchday_number,

@@ -122,8 +122,9 @@ def match_rules(n_referees: int) -> list[Rule]:
 
 
 def team_stat_rules() -> list[Rule]:
-    """Rules of the team match stats table, codes 1, 2 and 4; it has no key."""
+    """Rules of the team match stats table, codes 1, 2 and 4; it has no key. An empty ``is_home`` fails too."""
     rules = [Rule(CONVERSION, f, F.col(_bad(f))) for f in STAT_TYPED_FIELDS]
+    rules.append(Rule(CONVERSION, "is_home", F.col("is_home").isNull()))
     rules += [Rule(TYPE_DOMAIN, c, outside(F.col(c), 0, 255)) for c in STAT_COUNTS]
     rules += [Rule(CHECK, c, outside(F.col(c), 0, None)) for c in STAT_COUNTS]
     rules.append(Rule(CHECK, "ball_possession", outside(F.col("ball_possession"), 0, 100)))
