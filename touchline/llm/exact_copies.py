@@ -47,13 +47,13 @@ def mark_exact_copies(
     shared = materialize(shared.select("digit", F.monotonically_increasing_id().alias("group")), f"{folder}/digits-0")
     # Nobody ends at the first digit: rows in shared groups get a number of their own when written.
     level = tables.pinned(
-        rows.select("*", digit)
+        rows.select("row", "id", digit, F.expr(f"substring(bytes, {FIRST_DIGIT + 1})").alias("rest"))
         .join(shared, "digit", "left")
         .select(
             "row",
             "id",
             "group",
-            F.when(F.col("group").isNotNull(), F.col("bytes")).alias("bytes"),
+            F.when(F.col("group").isNotNull(), F.col("rest")).alias("rest"),
             F.monotonically_increasing_id().alias("number"),
         )
     )
@@ -61,9 +61,11 @@ def mark_exact_copies(
     settled = [level.where("group is null").select("row", *alone)]
     active = level.where("group is not null")
 
-    start, width, step = FIRST_DIGIT, FIRST_DIGIT * DIGIT_GROWTH, 1
+    width, step = FIRST_DIGIT * DIGIT_GROWTH, 1
     while not active.isEmpty():
-        split = active.withColumn("digit", F.expr(f"substring(bytes, {start + 1}, {width})"))
+        # A byte travels once: in the digit, or in the rest behind it.
+        digit, rest = F.expr(f"substring(rest, 1, {width})"), F.expr(f"substring(rest, {width + 1})")
+        split = active.select("row", "id", "number", "group", digit.alias("digit"), rest.alias("rest"))
         groups = (
             split.groupBy("group", "digit")
             .agg(F.count("*").alias("size"), F.max(F.struct("id", "number")).alias("top"))
@@ -80,7 +82,7 @@ def mark_exact_copies(
                 "size",
                 "top",
                 F.when(~ended, F.col("next")).alias("group"),
-                F.when(~ended & F.col("next").isNotNull(), F.col("bytes")).alias("bytes"),
+                F.when(~ended & F.col("next").isNotNull(), F.col("rest")).alias("rest"),
             )
         )
         settled.append(level.where("size is null").select("row", *alone))
@@ -92,8 +94,8 @@ def mark_exact_copies(
                 (F.col("number") == F.col("top.number")).alias("kept"),
             )
         )
-        active = level.where("group is not null").select("row", "id", "number", "group", "bytes")
-        start, width, step = start + width, width * DIGIT_GROWTH, step + 1
+        active = level.where("group is not null").select("row", "id", "number", "group", "rest")
+        width, step = width * DIGIT_GROWTH, step + 1
 
     marked = settled[0]
     for part in settled[1:]:
