@@ -1,6 +1,6 @@
 """Exact duplicates by distributed radix partitioning, most significant bytes first.
 
-All documents start in one group. Each step reads the next run of bytes (the digit) of every document
+Texts of one length start as a group. Each step reads the next run of bytes (the digit) of every document
 still in a group with others and splits the groups by it. A document leaves as soon as it is alone,
 or when its text has ended, in which case everyone left in its group has the same text. The digits
 grow 32-fold from step to step, so the number of steps follows the logarithm of the longest text, and
@@ -8,8 +8,8 @@ nearly all documents leave after the first short digit. Texts are compared byte
 takes part.
 
 A group's size comes from an aggregation that is combined before the shuffle, and the documents meet
-their group's row in a plain join whose hot keys Spark splits, so one text may make up any share of
-the table.
+their group's row in a sorted join whose hot keys Spark splits, so one text may make up any share of
+the table. The rows of groups are never broadcast: they hold digits, and grow with the table.
 """
 
 from __future__ import annotations
@@ -42,13 +42,14 @@ def mark_exact_copies(
         tables.utf8(docs[text]).alias("bytes"),
     )
 
-    digit = F.substring("bytes", 1, FIRST_DIGIT).alias("digit")
-    shared = rows.select(digit).groupBy("digit").count().where("count > 1")
-    shared = materialize(shared.select("digit", F.monotonically_increasing_id().alias("group")), f"{folder}/digits-0")
+    first = [F.length("bytes").alias("length"), F.substring("bytes", 1, FIRST_DIGIT).alias("digit")]
+    shared = rows.select(*first).groupBy("length", "digit").count().where("count > 1")
+    shared = shared.select("length", "digit", F.monotonically_increasing_id().alias("group"))
+    shared = materialize(shared, f"{folder}/digits-0")
     # Nobody ends at the first digit: rows in shared groups get a number of their own when written.
     level = tables.pinned(
-        rows.select("row", "id", digit, F.expr(f"substring(bytes, {FIRST_DIGIT + 1})").alias("rest"))
-        .join(shared, "digit", "left")
+        rows.select("row", "id", *first, F.expr(f"substring(bytes, {FIRST_DIGIT + 1})").alias("rest"))
+        .join(shared.hint("merge"), ["length", "digit"], "left")
         .select(
             "row",
             "id",
@@ -75,7 +76,7 @@ def mark_exact_copies(
         groups = materialize(groups, f"{folder}/digits-{step}")
         ended = F.length("digit") < width
         level = tables.pinned(
-            split.join(groups, ["group", "digit"], "left").select(
+            split.join(groups.hint("merge"), ["group", "digit"], "left").select(
                 "row",
                 "id",
                 "number",
