@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import math
 
 import duckdb
@@ -153,3 +154,38 @@ def test_player_value_by_position_matches_brute_force(spark, data_root):
         values = sorted(group["market_value"])
         assert values[0] <= row["median_value"] <= values[-1]
     assert len(got) == rows.groupby(["club_id", "main_position"]).ngroups
+
+
+def test_prepared_players_carry_what_their_card_says(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    wide = players.prepare_players(spark, tables).toPandas()
+    attributes = players.prepare_player_attributes(spark, tables).toPandas()
+    con = duckdb.connect()
+    cards = con.execute(
+        f"""
+        SELECT d.club_id, l.nation, l.main_position, TRY_CAST(l.height[1:3] AS INTEGER) AS height, l.pace, l.physicality
+        FROM (FROM '{tables}/player_cards.parquet'
+              QUALIFY row_number() OVER (PARTITION BY name, club, nation ORDER BY row_seq DESC) = 1) l
+        JOIN '{tables}/club_directory.parquet' d ON d.club_name = l.club WHERE l.league = 'Premier Tier'
+        """
+    ).fetchall()
+    one_each = wide.drop_duplicates("player_id")
+    values = attributes.drop_duplicates("player_id").set_index("player_id")
+    got = [
+        (r.club_id, r.nationality, r.position, r.height, values.pace[r.player_id], values.physicality[r.player_id])
+        for r in one_each.itertuples()
+    ]
+
+    def counted(rows):
+        return collections.Counter(tuple(None if x is None or x != x else x for x in row) for row in rows)
+
+    assert counted(got) == counted(cards)
+
+
+def test_keys_shared_by_namesakes_are_reported(spark, data_root):
+    tables = f"{data_root}/odd"
+    copies = players.prepare_players(spark, tables).toPandas()["player_id"].value_counts()
+    found = players.prepared_player_violations(spark, tables).collect()
+    assert {r["rule"] for r in found} <= {"primary_key", "not_null"}
+    repeated = {r["player_id"]: r["rows"] for r in found if r["rule"] == "primary_key"}
+    assert repeated == copies[copies > 1].to_dict()

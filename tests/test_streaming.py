@@ -7,11 +7,13 @@ import os
 
 from compare import multiset_diff, rows_of
 from touchline.plans import reports
+from touchline.plans.loads import LoadPaths
 from touchline.plans.matches import latest_results
 from touchline.sources.sinks import write_csv
 from touchline.sources.tables import STAGED_MATCH_FIELDS
 from touchline.streaming import feeds
-from touchline.streaming.loads import stream_match_load
+from touchline.streaming.loads import SEED, stream_match_load
+from touchline.streaming.tables import log_partition
 
 _RESULTS = (
     "fixture_id bigint, league_id bigint, season int, fixture_date string, home_team_id bigint, home_team_name string, "
@@ -272,3 +274,20 @@ def test_counted_rows_compact_their_log_as_they_go(spark, scratch):
     assert os.path.exists(f"{log}_snapshots/upto=1/_SUCCESS")
     counts = stt.current_distinct_counts(spark, log, spark.read.parquet(f"{log}/batch_id=0").schema)
     assert {r["k"]: r["copies"] for r in counts.collect()} == {"a": 3, "b": 1}
+
+
+def test_interrupted_first_load_is_written_again(spark, scratch):
+    fields = [f"{name} string" for name in STAGED_MATCH_FIELDS]
+
+    def staged(key):
+        row = dict.fromkeys(STAGED_MATCH_FIELDS, "1") | {"fixture_id": key, "away_team_id": "2"}
+        return tuple((row | {"match_date": "2023-08-12", "match_time": "15:00:00"})[name] for name in STAGED_MATCH_FIELDS)
+
+    for folder, keys in (("main", "12"), ("additional", "13")):
+        write_csv(spark.createDataFrame([staged(key) for key in keys], ", ".join(fields)), f"{scratch}/in/{folder}")
+    # What a stopped run leaves: a folder of the first load with no rows and no mark of success.
+    target = LoadPaths.under(f"{scratch}/out", "matches").target
+    os.makedirs(log_partition(target, SEED))
+    routes = stream_match_load(spark, f"{scratch}/in", 20, f"{scratch}/out").collect()
+    assert sorted((r["match_id"], r["route"]) for r in routes) == [(1, "duplicate"), (3, "inserted")]
+    assert sorted(r["match_id"] for r in spark.read.parquet(target).collect()) == [1, 2, 3]

@@ -2,7 +2,7 @@
 
 The package is organised by role:
 
-* ``sources``   -- readers for the landing zone (tables, staged CSV, zipped CSV, workbooks) and sinks.
+* ``sources``   -- readers for the landing zone (tables, staged CSV) and sinks.
 * ``functions`` -- column expressions: text parsing, strict integer parsing, repeatable random draws.
 * ``operators`` -- reusable relational building blocks: keep-latest, distributed ordinals,
   first-violation rules, insert-only routing.

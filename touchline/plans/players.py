@@ -156,6 +156,20 @@ def market_value_fill(spark: SparkSession, tables_dir: str, seed: int = draws.DE
     return valued.select("row_seq", "club_id", "player_name", "player_surname", "value_source", "market_value")
 
 
+def described_players(
+    cards: DataFrame,
+    clubs: DataFrame,
+    values: DataFrame,
+    league: str = DEFAULT_LEAGUE,
+    seed: int = draws.DEFAULT_SEED,
+    as_of: _dt.date = draws.DEFAULT_AS_OF,
+) -> DataFrame:
+    """The league's resolved players with height, invented attributes and market value, not yet keyed."""
+    resolved = with_name_parts(resolved_league_cards(cards, clubs, league))
+    players = synthetic_attributes(resolved.withColumn("height_cm", tx.height_cm("height")), seed, as_of)
+    return with_market_value(players, values, seed)
+
+
 def prepared_players_wide(
     cards: DataFrame,
     clubs: DataFrame,
@@ -165,15 +179,10 @@ def prepared_players_wide(
     as_of: _dt.date = draws.DEFAULT_AS_OF,
 ) -> DataFrame:
     """The wide prepared player file: player columns, attributes and the card they came from."""
-    resolved = with_name_parts(resolved_league_cards(cards, clubs, league))
-    keyed = shuffled_keys(
-        resolved.select("row_seq", "club_id"), seed=seed, salt="player_id", id_col="player_id"
-    )
-    players = resolved.join(keyed, ["row_seq", "club_id"], "inner")
-    players = players.withColumn("height_cm", tx.height_cm("height"))
-    players = synthetic_attributes(players, seed, as_of)
-    valued = with_market_value(players, values, seed)
-    return valued.select(
+    resolved = resolved_league_cards(cards, clubs, league).select("row_seq", "club_id")
+    keyed = shuffled_keys(resolved, seed=seed, salt="player_id", id_col="player_id")
+    described = described_players(cards, clubs, values, league, seed, as_of)
+    return described.join(keyed, ["row_seq", "club_id"]).select(
         "player_id",
         "club_id",
         "player_name",
@@ -331,3 +340,24 @@ def player_violations(spark: SparkSession, tables_dir: str, league: str = DEFAUL
         ).alias("r")
     ).select("r.*")
     return stacked.where(F.col("rows") > 0).withColumn("rows", F.col("rows").cast("bigint"))
+
+
+def prepared_player_violations(
+    spark: SparkSession, tables_dir: str, league: str = DEFAULT_LEAGUE, seed: int = draws.DEFAULT_SEED
+) -> DataFrame:
+    """Keys of prepared players that the players table would refuse, with the rule and the rows concerned.
+
+    A key may repeat because namesakes share the market values listed under their name; such rows are
+    reported here, not dropped.
+    """
+    tables = [read_table(spark, tables_dir, name) for name in ("player_cards", "club_directory", "player_values")]
+    prepared = prepared_players_wide(*tables, league, seed)
+    breaches = [("primary_key", "player_id", F.when(F.count(F.lit(1)) > 1, F.count(F.lit(1))))]
+    breaches += [("not_null", name, F.count_if(F.col(name).isNull())) for name in PLAYERS.required]
+    breaches += [("allowed_values", name, F.count_if(~F.col(name).isin(*values))) for name, values in PLAYERS.allowed]
+    found = [
+        F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name"), rows.alias("rows"))
+        for rule, name, rows in breaches
+    ]
+    per_key = prepared.groupBy("player_id").agg(F.array(*found).alias("found"))
+    return per_key.select("player_id", F.explode("found").alias("r")).select("player_id", "r.*").where("rows > 0")

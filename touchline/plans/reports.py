@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import draws
-from touchline.plans import dimensions as dims
+from touchline.functions import text as tx
 from touchline.plans import matches as mt
 from touchline.plans import players as pl
 from touchline.operators.ordinal import ordinal_within
@@ -264,9 +264,10 @@ def report_squads(
     as_of: _dt.date = draws.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Per club: squad size, mean height, total market value, mean age, manager and stadium names."""
-    players = pl.prepared_players_wide(
+    clubs = read_table(spark, tables_dir, "club_directory")
+    players = pl.described_players(
         read_table(spark, tables_dir, "player_cards"),
-        read_table(spark, tables_dir, "club_directory"),
+        clubs,
         read_table(spark, tables_dir, "player_values"),
         league,
         seed,
@@ -275,16 +276,18 @@ def report_squads(
     age = F.floor(F.months_between(F.lit(as_of), F.col("birth_date")) / F.lit(12))
     squads = players.groupBy("club_id").agg(
         F.count(F.lit(1)).alias("squad_size"),
-        F.avg("height").alias("mean_height"),
-        F.sum("market_value_in_m_eur").alias("total_value_m_eur"),
+        F.avg("height_cm").alias("mean_height"),
+        F.sum("market_value").alias("total_value_m_eur"),
         F.avg(age).alias("mean_age"),
     )
-    managers = dims.managers_frame(read_table(spark, tables_dir, "manager_sheet"), seed)
-    stadiums = dims.stadiums_frame(read_table(spark, tables_dir, "stadium_sheet"), seed)
-    clubs = dims.clubs_frame(read_table(spark, tables_dir, "club_directory"), managers, stadiums)
+    # The sheets name their club, so the names need no keys: one of each per club name.
+    given, _ = tx.split_first_space(F.col("manager"))
+    managers = read_table(spark, tables_dir, "manager_sheet").groupBy("club").agg(F.min(given).alias("manager_name"))
+    stadiums = read_table(spark, tables_dir, "stadium_sheet").groupBy("club").agg(F.min("stadium_name").alias("stadium_name"))
     names = (
-        clubs.join(managers.select("manager_id", "manager_name"), "manager_id", "left")
-        .join(stadiums.select("stadium_id", "stadium_name"), "stadium_id", "left")
+        clubs.select("club_id", F.col("club_name").alias("club"))
+        .join(managers, "club", "left")
+        .join(stadiums, "club", "left")
         .groupBy("club_id")
         .agg(F.min("manager_name").alias("manager_name"), F.min("stadium_name").alias("stadium_name"))
     )
