@@ -18,8 +18,9 @@ def test_season_load_equals_one_shot_load(spark, sf001):
     prepared = prepared_matches(spark.read.parquet(f"{sf001}/fixture_results.parquet"), n)
     assert table.count() == prepared.count()
     assert table.select("match_id").distinct().count() == table.count()
-    joined = table.join(prepared.select("match_id", "referee_id", "matchday_number"), ["match_id", "referee_id", "matchday_number"])
-    assert joined.count() == table.count()
+    # Unplayed fixtures have no goals; an empty number is staged as 0.
+    compared = ["match_id", "referee_id", "matchday_number", "home_team_goals", "away_team_goals"]
+    assert table.join(prepared.fillna(0, ["home_team_goals", "away_team_goals"]).select(*compared), compared).count() == table.count()
 
 
 def test_rerun_of_the_later_load_inserts_nothing(spark, sf001):
