@@ -1,8 +1,11 @@
 """Removing sentences that an earlier text already has, by hashes of sliding sentence spans.
 
 A span starts at every sentence and takes in the next ones until it has at least ``SENTENCES`` sentences
-and ``WORDS`` words. All spans of all documents are hashed and counted together. Where a span occurs
-more than once, its first occurrence stays, and the sentences of every other occurrence go.
+and ``WORDS`` words. Another ends at every sentence and reaches back until it has as many, so a repeated
+passage is covered up to its last sentence, however short. A text that is too short for either is a span
+as a whole, and so is a single sentence of ``LONG_SENTENCE`` words or more. All spans of all documents are
+hashed and counted together. Where a span occurs more than once, its first occurrence stays, and the
+sentences of every other occurrence go.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from touchline.runtime import materialize, new_run_dir
 
 SENTENCES = 2
 WORDS = 20
+#: Words from which a sentence is a span by itself.
+LONG_SENTENCE = 50
 CUT = ["n_sentences", "n_removed", "n_spans"]
 _STEP = 0xA0761D6478BD642F
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -40,6 +45,21 @@ def sentence_starts(data: np.ndarray, words) -> np.ndarray:
     return np.append(np.flatnonzero(begins), len(begins))
 
 
+def _span_edges(starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First sentence of each span, and the one after its last, for sentence starts and texts' first sentences."""
+    number = np.arange(len(starts) - 1)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    opening, closing = first[text], first[text + 1]
+    stop = np.maximum(number + SENTENCES, np.searchsorted(starts, starts[:-1] + WORDS))
+    onward = stop <= closing
+    begin = np.minimum(number + 1 - SENTENCES, np.searchsorted(starts, starts[1:] - WORDS, "right") - 1)
+    back = (begin >= opening) | (number + 1 == closing)  # the last one takes the whole text if need be
+    long = number[np.diff(starts) >= LONG_SENTENCE]
+    begins = np.concatenate([number[onward], np.maximum(begin, opening)[back], long])
+    stops = np.concatenate([stop[onward], number[back] + 1, long + 1])
+    return np.divmod(np.unique(begins * len(starts) + stops), len(starts))
+
+
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each span: its hash, document, and first and last sentence."""
     for batch in batches:
@@ -49,12 +69,8 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             starts = sentence_starts(data, words)
             first = np.searchsorted(starts, words.first)  # each text's first sentence
-            text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-            number = np.arange(len(starts) - 1)
-            enough = np.searchsorted(starts, starts[:-1] + WORDS)  # sentences before it have the words
-            stop = np.maximum(number + SENTENCES, enough)
-            whole = stop <= first[text + 1]
-            number, stop, text = number[whole], stop[whole], text[whole]
+            number, stop = _span_edges(starts, first)
+            text = np.searchsorted(first, number, "right") - 1
             sums = np.zeros(len(words.starts) + 1, np.uint64)
             np.cumsum(words.hashes * powers(_STEP, len(words.hashes)), out=sums[1:])
             begin, end = starts[number], starts[stop]
