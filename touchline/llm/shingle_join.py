@@ -69,6 +69,14 @@ def _screened(size: int) -> int:
     return -(-size * SCREEN // 100)
 
 
+def _least_shared(size: str) -> str:
+    """SQL for how many of its screened tokens a linked document shares with others' screened ones.
+
+    Of three tokens two are screened, but a partner with a fourth may screen that and only one of the two.
+    """
+    return f"if({size} = 3, 1, ceil({size} * {SCREEN} / 100) - {_alone(size)})"
+
+
 def _digest(tokens: np.ndarray) -> tuple[int, int]:
     """Two signed 64-bit sums that tell token sets apart."""
     return tuple(int(mixed(tokens, seed).sum(dtype=np.uint64).astype(np.int64)) for seed in (1, 2))
@@ -192,7 +200,7 @@ def _candidates(docs: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     )
     shared = sent.groupBy("bucket").applyInArrow(_shared_tokens, "digest long, shared long")
     shared = shared.groupBy("digest").agg(F.sum("shared").alias("shared"))
-    may_link = nodes.join(shared, "digest").where(f"shared >= ceil(size * {SCREEN} / 100) - {_alone('size')}")
+    may_link = nodes.join(shared, "digest").where(f"shared >= {_least_shared('size')}")
     chosen = materialize(may_link.select("node", "number"), f"{folder}/chosen")
     texts = docs.select("number", "text").join(chosen, "number").select("node", "text")
     return materialize(
