@@ -115,7 +115,7 @@ def _sample(docs: DataFrame, text: str, most: int) -> list[str]:
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["part"])
 
     parts = docs.select(docs[text]).where(F.col(text).rlike("[0-9@]")).mapInArrow(cut, "part string")
-    return [row["part"] for row in parts.orderBy(F.xxhash64("part"), "part").limit(most).collect()]
+    return [row["part"] for row in parts.distinct().orderBy(F.xxhash64("part"), "part").limit(most).collect()]
 
 
 def mark_personal_data(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> DataFrame:

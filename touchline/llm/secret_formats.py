@@ -73,7 +73,7 @@ def _sample(docs: DataFrame, text: str, most: int) -> tuple[list[str], list[str]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["secret", "value"])
 
     found = docs.select(docs[text]).where(F.col(text).rlike("[0-9:=]")).mapInArrow(cut, "secret boolean, value string")
-    found = found.select("secret", F.substring("value", 1, 200).alias("value"))
+    found = found.select("secret", F.substring("value", 1, 200).alias("value")).distinct()
     some = [found.where(wanted).orderBy(F.xxhash64("value"), "value").limit(most) for wanted in ("secret", "not secret")]
     rows = some[0].unionByName(some[1]).collect()
     return [r["value"] for r in rows if r["secret"]], [r["value"] for r in rows if not r["secret"]]
