@@ -1,15 +1,17 @@
 """Secrets in text: fixed rules, and automata that have learned what credentials look like.
 
 The rules find assignments to names such as ``password``, access key ids and long hexadecimal strings. The
-credentials that they find in a sample of the corpus train one probabilistic automaton, and other
-strings with digits train a second. A string that the rules miss is marked if the first automaton
-finds it far more likely than the second.
+credentials that they find in a sample of the corpus train one probabilistic automaton. Other strings
+train two more, one with digits and one without, since words would leave numbers little room in a common
+sample. A string that the rules miss is marked if the first automaton finds it far more likely than
+either of the others does.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +31,12 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: Strings with a digit that are long enough for a credential.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=@-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{16,}+(?!@)")
+#: Strings that are long enough for a credential.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=@-])[A-Za-z0-9+/_.=-]{8,}+(?!@)")
+_DIGIT = re.compile("[0-9]")
+_SORTS = ["secret", "digits", "letters"]
+#: Longer strings are scored each time, so that the scores kept stay small.
+_LONGEST_KEPT = 64
 _CLASSES = str.maketrans(
     {**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "z")}
     | {**dict.fromkeys("ABCDEF", "A"), **dict.fromkeys("GHIJKLMNOPQRSTUVWXYZ", "Z")}
@@ -55,8 +61,8 @@ def _secret_values(text: str, spans: list[Span]) -> Iterator[str]:
         yield _ASSIGN.fullmatch(own)[2] if span.kind == "assign" else own
 
 
-def _sample(docs: DataFrame, text: str, most: int) -> tuple[list[str], list[str]]:
-    """At most ``most`` credentials and as many other strings from all over the corpus."""
+def _sample(docs: DataFrame, text: str, most: int) -> list[list[str]]:
+    """At most ``most`` credentials, other strings with digits, and others without, from all over the corpus."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,19 +70,18 @@ def _sample(docs: DataFrame, text: str, most: int) -> tuple[list[str], list[str]
             for value in batch.column(0):
                 own = value.as_py() or ""
                 spans = rule_spans(own)
-                found.update((True, secret) for secret in _secret_values(own, spans))
+                found.update(("secret", secret) for secret in _secret_values(own, spans))
                 for match in _CANDIDATE.finditer(own):
                     if not any(span.start < match.end() and match.start() < span.end for span in spans):
-                        found.add((False, match[0]))
+                        found.add(("digits" if _DIGIT.search(match[0]) else "letters", match[0]))
             columns = zip(*sorted(found), strict=True) if found else ([], [])
-            kinds = (pa.bool_(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["secret", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in columns], ["sort", "value"])
 
-    found = docs.select(docs[text]).where(F.col(text).rlike("[0-9:=]")).mapInArrow(cut, "secret boolean, value string")
-    found = found.select("secret", F.substring("value", 1, 200).alias("value")).distinct()
-    some = [found.where(wanted).orderBy(F.xxhash64("value"), "value").limit(most) for wanted in ("secret", "not secret")]
-    rows = some[0].unionByName(some[1]).collect()
-    return [r["value"] for r in rows if r["secret"]], [r["value"] for r in rows if not r["secret"]]
+    found = docs.select(docs[text]).mapInArrow(cut, "sort string, value string")
+    found = found.select("sort", F.substring("value", 1, 200).alias("value")).distinct()
+    some = [found.where(F.col("sort") == sort).orderBy(F.xxhash64("value"), "value").limit(most) for sort in _SORTS]
+    rows = reduce(DataFrame.unionByName, some).collect()
+    return [[row["value"] for row in rows if row["sort"] == sort] for sort in _SORTS]
 
 
 def classes(value: str) -> str:
@@ -88,20 +93,25 @@ def mark_secrets(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> D
     """``docs`` with ``spans``: the secrets in ``text`` by kind, start and end.
 
     Spans of the rules always stay; strings that the automata find (kind ``format``) are added where they
-    overlap none of those. The automata learn from at most ``sample`` strings each. Without any
+    overlap none of those. The automata learn from at most ``sample`` strings of each sort. Without any
     credential there, only the rules apply. Missing and empty texts have no spans; an empty table gives
     an empty result.
     """
-    secret, other = _sample(docs, text, sample)
-    credential, ordinary = (Automaton([classes(value) for value in values]) for values in (secret, other))
+    samples = _sample(docs, text, sample)
+    credential, *ordinary = (Automaton([classes(value) for value in values]) for values in samples)
 
     def finder():
+        def scored(own: str) -> bool:
+            usual = max(automaton.log_likelihood(own, _SYMBOLS) for automaton in ordinary)
+            return credential.log_likelihood(own, _SYMBOLS) - usual > MARGIN
+
+        known = lru_cache(100_000)(scored)
+
         def likely(value: str) -> bool:
-            own = classes(value)
-            return credential.log_likelihood(own, _SYMBOLS) - ordinary.log_likelihood(own, _SYMBOLS) > MARGIN
+            return (known if len(value) <= _LONGEST_KEPT else scored)(classes(value))
 
         def find(value: str) -> list[Span]:
-            found = [Span(m.start(), "format", m.end(), False) for m in _CANDIDATE.finditer(value) if secret and likely(m[0])]
+            found = [Span(m.start(), "format", m.end(), False) for m in _CANDIDATE.finditer(value) if samples[0] and likely(m[0])]
             return add_found(rule_spans(value), found, KINDS)
 
         return find
