@@ -36,8 +36,6 @@ NEAREST = 0.75
 STEPS = 6
 #: Squared distance beyond which a document is rejected: five standard deviations.
 FARTHEST = 25.0
-#: Languages and sources with fewer documents are judged together with others of the language.
-LEAST_DOCUMENTS = 200
 LEAST_WORDS = 50
 RULES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
 
@@ -205,15 +203,8 @@ def judge_quality(
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = tables.pinned(counted.withColumns({"base_failed": failed, "x": _vector()}))
 
-    numbers = counted.where("not base_failed").groupBy("peers").agg(F.count("*").alias("n"))
-    few = F.col("n") < LEAST_DOCUMENTS
-    together = F.struct(F.col("peers.lang").alias("lang"), F.lit("(small sources)").alias("source"))
-    groups = numbers.select(F.col("peers").alias("own"), F.when(few, together).otherwise(F.col("peers")).alias("peers"))
-    groups = materialize(groups, f"{folder}/groups")
-    points = counted.where("not base_failed").select(F.col("peers").alias("own"), "x").join(groups, "own")
-    points = materialize(points.select("peers", "x"), f"{folder}/points")
-    norms = groups.join(robust_norms(points, folder), "peers").select(F.col("own").alias("peers"), "mean", "inverse")
-
+    points = materialize(counted.where("not base_failed").select("peers", "x"), f"{folder}/points")
+    norms = robust_norms(points, folder)
     judged = counted.join(norms, "peers", "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))
     return judged.withColumn("kept", kept).select("row.*", *RULES)
