@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm import tables
 from touchline.llm.automata import Automaton
 from touchline.llm.spans import Span, add_found, by_rule, count_of, listed, mark_spans
+from touchline.runtime import materialize, new_run_dir
 
 KINDS = ["assign", "access", "hex", "format"]
 #: The most strings of each sort that the automata learn from.
@@ -79,6 +80,7 @@ def _sample(docs: DataFrame, text: str, most: int) -> list[list[str]]:
 
     found = docs.select(docs[text]).mapInArrow(cut, "sort string, value string")
     found = found.select("sort", F.substring("value", 1, 200).alias("value")).distinct()
+    found = materialize(found, f"{new_run_dir(docs.sparkSession, 'secret-formats')}/strings")
     some = [found.where(F.col("sort") == sort).orderBy(F.xxhash64("value"), "value").limit(most) for sort in _SORTS]
     rows = reduce(DataFrame.unionByName, some).collect()
     return [[row["value"] for row in rows if row["sort"] == sort] for sort in _SORTS]
