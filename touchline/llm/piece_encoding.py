@@ -178,7 +178,9 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, ids: str = "ids"
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = encoder(shared.value).library
         for batch in batches:
-            texts = [library.decode(own.as_py() or []) for own in batch.column("ids")]
+            ids = batch.column("ids").fill_null([])
+            ends, numbers = ids.offsets.to_numpy(), ids.values.to_numpy()
+            texts = [library.decode(numbers[first:end].tolist()) for first, end in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     return rows.mapInArrow(decode, T.StructType([rows.schema["row"]]).add("text", "string")).select("row.*", "text")
