@@ -38,6 +38,10 @@ STRETCH = 1 << 20
 _WORD_BEGINS = re.compile(rf"(?<!{SPACE}){SPACE}")
 
 
+def _number(value: int) -> bytes:
+    return value.to_bytes(4, "little")
+
+
 class State(NamedTuple):
     """A text while it is merged: the score of its next merge, and its outer parts before that."""
 
@@ -55,7 +59,8 @@ class PieceEncoder(dict):
         special = (own.is_control, own.is_unknown, own.is_byte)
         self.ids = {own.id_to_piece(k): k for k in range(size) if not any(test(k) for test in special)}
         self.scores = {piece: own.get_score(k) for piece, k in self.ids.items()}
-        self.byte_ids = [own.piece_to_id(f"<0x{k:02X}>") for k in range(256)]
+        self.written = {piece: _number(k) for piece, k in self.ids.items()}
+        self.written_bytes = [_number(own.piece_to_id(f"<0x{k:02X}>")) for k in range(256)]
         self.merges = {piece: self.merging(piece) for piece in self.ids}
         self.pieces_ending = ahocorasick.Automaton()
         for piece, states in self.merges.items():
@@ -95,7 +100,7 @@ class PieceEncoder(dict):
             else:
                 two = next(rights)
 
-    def _ids(self, text: str) -> list[int]:
+    def _ids(self, text: str) -> bytes:
         last: list[str | None] = [None] * (len(text) + 1)  # None after a character that no piece has
         fits, done = self.side_by_side, -1
         for place, (size, piece) in self.pieces_ending.iter(text):
@@ -107,15 +112,15 @@ class PieceEncoder(dict):
         while end:
             piece = last[end]
             if piece is None:
-                found += [self.byte_ids[byte] for byte in reversed(text[end - 1].encode())]
+                found += [self.written_bytes[byte] for byte in reversed(text[end - 1].encode())]
                 end -= 1
             else:
-                found.append(self.ids[piece])
+                found.append(self.written[piece])
                 end -= len(piece)
-        return found[::-1]
+        return b"".join(reversed(found))
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._ids(word), "<u4").tobytes()
+        ids = self._ids(word)
         if len(word) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -131,8 +136,8 @@ class PieceEncoder(dict):
             own = text[first:stop]
             found += map(self.__getitem__, self.words.findall(own) if self.words_apart else [own])
             first = stop
-        edges = [np.array([k], "<u4").tobytes() for k in (self.library.bos_id(), self.library.eos_id())]
-        return np.frombuffer(b"".join([edges[0], *found, edges[1]]), "<u4")
+        found = [_number(self.library.bos_id()), *found, _number(self.library.eos_id())]
+        return np.frombuffer(b"".join(found), "<u4")
 
 
 @lru_cache(1)
