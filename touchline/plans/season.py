@@ -15,6 +15,7 @@ from touchline.functions import draws
 from touchline.plans import loads
 from touchline.plans import matches as mt
 from touchline.plans import staging as st
+from touchline.plans.warehouse import MATCHES, TEAM_MATCH_STATS
 from touchline.runtime import materialize, new_run_dir
 from touchline.sources.staged_csv import ADDITIONAL, MAIN, read_staging, write_staging
 from touchline.sources.tables import STAGED_MATCH_FIELDS, STAGED_TEAM_STAT_FIELDS, read_table
@@ -144,7 +145,7 @@ def season_load_end_to_end(spark: SparkSession, tables_dir: str, seed: int = dra
     later = st.typed_matches(read_staging(spark, staging_root, STAGED_MATCH_FIELDS, ADDITIONAL))
     paths = loads.LoadPaths.under(root, "matches")
     loads.load_matches_batch(spark, later, paths, n)
-    return spark.read.parquet(paths.target)
+    return loads.loaded_rows(spark, paths, MATCHES)
 
 
 def team_stats_load_end_to_end(spark: SparkSession, tables_dir: str, seed: int = draws.DEFAULT_SEED) -> DataFrame:
@@ -158,4 +159,4 @@ def team_stats_load_end_to_end(spark: SparkSession, tables_dir: str, seed: int =
     later = st.typed_team_stats(read_staging(spark, staging_root, STAGED_TEAM_STAT_FIELDS, ADDITIONAL))
     paths = loads.LoadPaths.under(root, "team_match_stats")
     loads.load_team_stats_batch(spark, later, paths)
-    return spark.read.parquet(paths.target)
+    return loads.loaded_rows(spark, paths, TEAM_MATCH_STATS)

@@ -50,3 +50,14 @@ def unique_child(folder: str) -> str:
     """A new sub-folder name below ``folder``, so repeated calls never write over each other."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{folder.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the sub-folders of ``folder`` whose write finished, in order; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = path(folder)
+    files = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(base):
+        return []
+    children = [status.getPath() for status in files.listStatus(base) if status.isDirectory()]
+    return sorted(child.getName() for child in children if files.exists(path(child, "_SUCCESS")))
