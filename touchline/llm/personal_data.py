@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import tables
-from touchline.llm.semi_markov import Lattice, best_segments, train
+from touchline.llm.semi_markov import Lattice, Tagger, train
 from touchline.llm.spans import Span, add_found, by_rule, count_of, listed, mark_spans
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -57,7 +57,8 @@ def rule_spans(text: str) -> list[Span]:
             spans.append(Span(start, "email", end))
         at = text.find("@", max(at + 1, end))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             spans.append(Span(match.start(), "ip", match.end()))
     for match in _CARD.finditer(text):
         if 14 <= len(digits := _digits(match[0])) <= 19 and valid_card(digits):
@@ -123,17 +124,18 @@ def mark_personal_data(docs: DataFrame, text: str = "text", sample: int = SAMPLE
 
     Spans of the rules always stay; the model's are added where they overlap none of those. The model
     learns from at most ``sample`` excerpts. Without any labelled entity there, only the rules apply.
-    Missing and empty texts have no spans; an empty table gives an empty result.
+    Texts of any length are read whole, also where all of it is numbers. Missing and empty texts have no spans; an empty table gives an empty result.
     """
     weights = fit(_sample(docs, text, sample))
 
     def finder():
+        tagger = None if weights is None else Tagger(weights, len(KINDS), _features)
+
         def find(value: str) -> list[Span]:
             rules, found = rule_spans(value), []
-            if weights is not None and _WORTH_READING.search(value):
+            if tagger is not None and _WORTH_READING.search(value):
                 for place, part in excerpts(value):
-                    entities = best_segments(Lattice(part, len(KINDS), _features), weights)
-                    found += [Span(place + a, KINDS[kind - 1], place + b, False) for a, b, kind in entities]
+                    found += [Span(place + a, KINDS[kind - 1], place + b, False) for a, b, kind in tagger.entities(part)]
             return add_found(rules, found, KINDS)
 
         return find

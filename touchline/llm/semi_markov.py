@@ -10,13 +10,16 @@ the gradient for training.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from math import inf
 
 import numpy as np
 
 LONGEST = 16
 BUCKETS = 1 << 14
 _TOKENS = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.S)
+_INSIDE = re.compile("[0-9@]")
 
 
 class Lattice:
@@ -27,18 +30,11 @@ class Lattice:
         self.edges = [start for start, _ in marks] + [len(text)]
         self.segments: list[tuple[int, int, int]] = []  # first token, end, kind; kind 0 is no entity
         numbers: list[list[int]] = []
-        for first, (start, end) in enumerate(marks):
+        for first, (start, _) in enumerate(marks):
             self.segments.append((first, first + 1, 0))
-            shape = "9" if text[start].isdigit() else "a" if text[start].isalpha() else text[start]
-            numbers.append([_number(f"outside {shape}"), _number("outside")])
-            if not (text[start].isalnum() or text[start] in "+("):
-                continue
-            for stop in range(first, min(first + LONGEST, len(marks))):
-                end = marks[stop][1]
-                own = text[start:end]
-                if not own[-1].isalnum() or not re.search("[0-9@]", own):
-                    continue
-                names = features(text, start, end)
+            numbers.append([_number(name) for name in _outside(text[start])])
+            for stop in _candidates(text, marks, first):
+                names = features(text, start, marks[stop][1])
                 for kind in range(1, kinds + 1):
                     self.segments.append((first, stop + 1, kind))
                     numbers.append([_number(f"{kind} {name}") for name in names])
@@ -53,6 +49,7 @@ class Lattice:
         return weights[self.features].sum(axis=1)
 
 
+@lru_cache(1 << 16)
 def _number(name: str) -> int:
     """A feature's place in the weights, the same in every process."""
     value = 2166136261
@@ -61,21 +58,53 @@ def _number(name: str) -> int:
     return (value ^ value >> 15) % BUCKETS
 
 
-def best_segments(lattice: Lattice, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The entities of the best cut: (start, end, kind) in code points."""
-    scores, best, via = lattice.scores(weights), [0.0], [-1]
-    for ending in lattice.ending[1:]:
-        totals = [best[lattice.segments[index][0]] + scores[index] for index in ending]
-        top = int(np.argmax(totals))
-        best.append(totals[top])
-        via.append(ending[top])
-    found, place = [], len(best) - 1
-    while place:
-        first, end, kind = lattice.segments[via[place]]
-        if kind:
-            found.append((lattice.edges[first], lattice.edges[end], kind))
-        place = first
-    return found[::-1]
+def _candidates(text: str, marks: list[tuple[int, int]], first: int) -> Iterator[int]:
+    """The last tokens of the entities that may begin with token ``first``."""
+    start = marks[first][0]
+    if text[start].isalnum() or text[start] in "+(":
+        for stop in range(first, min(first + LONGEST, len(marks))):
+            end = marks[stop][1]
+            if text[end - 1].isalnum() and _INSIDE.search(text, start, end):
+                yield stop
+
+
+def _outside(sign: str) -> list[str]:
+    """The features of a token outside any entity, from its first character."""
+    return [f"outside {'9' if sign.isdigit() else 'a' if sign.isalpha() else sign}", "outside"]
+
+
+class Tagger:
+    """Finds the best cut of a text under fixed weights.
+
+    Segments are scored as they come up, and of each place only its best cut is kept, so a text of any
+    length takes time and memory in proportion.
+    """
+
+    def __init__(self, weights: np.ndarray, kinds: int, features: Callable[[str, int, int], list[str]]):
+        self.weights, self.features = weights.tolist(), features
+        self.by_kind = lru_cache(1 << 16)(lambda name: [self.weights[_number(f"{kind} {name}")] for kind in range(1, kinds + 1)])
+
+    def entities(self, text: str) -> list[tuple[int, int, int]]:
+        """The entities of the best cut: (start, end, kind) in code points."""
+        marks = [match.span() for match in _TOKENS.finditer(text)]
+        best, via = [-inf] * (len(marks) + 1), [(0, 0)] * (len(marks) + 1)
+        best[0] = 0.0
+        for first, (start, _) in enumerate(marks):
+            score = best[first] + sum(self.weights[_number(name)] for name in _outside(text[start]))
+            if score > best[first + 1]:
+                best[first + 1], via[first + 1] = score, (first, 0)
+            for stop in _candidates(text, marks, first):
+                scores = [sum(own) for own in zip(*map(self.by_kind, self.features(text, start, marks[stop][1])))]
+                score = best[first] + max(scores)
+                if score > best[stop + 1]:
+                    best[stop + 1], via[stop + 1] = score, (first, 1 + scores.index(max(scores)))
+        found, place = [], len(marks)
+        while place:
+            first, kind = via[place]
+            if kind:
+                found.append((marks[first][0], marks[place - 1][1], kind))
+            place = first
+        return found[::-1]
 
 
 def _expected(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
