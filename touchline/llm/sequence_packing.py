@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from touchline.llm import tables
 from touchline.runtime import materialize, new_run_dir
@@ -31,15 +35,33 @@ from touchline.runtime import materialize, new_run_dir
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+MARK = "<|endoftext|>"
+_LONG_SPACE = re.compile(r"\s{100000}")
 #: How byte-level BPE splits a text before merging; runs never give characters back.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of a file with a base64 token and its id on each line."""
+    """The byte-level BPE tokenizer of a file with a base64 token and its id on each line.
+
+    The string that ends a text in the vocabulary has the id after all others.
+    """
     pairs = map(bytes.split, ranks.splitlines())
     ids = {base64.b64decode(token): int(number) for token, number in pairs}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={MARK: len(ids)})
+
+
+def encoder(ranks: bytes, definition: str) -> Callable[[str], list[int]]:
+    """Gives the ids of a text. ``definition`` describes the same vocabulary to a slower library, which
+    alone can split texts with very long white space."""
+    fast, slow = tokenizer(ranks), lru_cache(1)(lambda: Tokenizer.from_str(definition))
+
+    def encode(text: str) -> list[int]:
+        if _LONG_SPACE.search(text):
+            return slow().encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def token_pieces(
@@ -55,18 +77,19 @@ def token_pieces(
     Longer documents are cut so that only their first piece is short. Columns: ``doc_id``, ``piece``,
     ``start``, ``length``, ``ids_crc32`` over the little-endian ids, on request the ``ids``, and
     (``task``, ``nth``), the piece's rank among those of its length in its task. A missing text is
-    empty. ``vocabulary`` is the path of a rank file; without it, the folder is taken from TOKENIZER_DIR.
+    empty, and texts of any length are tokenized whole. ``vocabulary`` is the path of a rank file, beside which
+    the same vocabulary lies as ``.json``; without it, the folder is taken from TOKENIZER_DIR.
     """
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    path = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    files = docs.sparkSession.sparkContext.broadcast((path.read_bytes(), path.with_suffix(".json").read_text("utf-8")))
     id_type = docs.schema[doc_id].dataType
-    fields = [("doc_id", id_type), ("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.IntegerType())]
+    fields = [("doc_id", id_type), ("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType())]
     fields += [("ids_crc32", T.LongType()), ("task", T.IntegerType()), ("nth", T.LongType())]
     fields += [("ids", T.ArrayType(T.IntegerType()))] if with_ids else []
     schema = T.StructType([T.StructField(name, kind) for name, kind in fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks.value).encode_ordinary
+        encode = encoder(*files.value)
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
             rows, pieces, starts, lengths, sums, nths, ids = [], [], [], [], [], [], []
@@ -85,7 +108,7 @@ def token_pieces(
                     if with_ids:
                         ids.append(own.astype(np.int32))
             columns = [batch.column(0).take(pa.array(rows, pa.int64()))]
-            columns += [pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int32())]
+            columns += [pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())]
             columns += [pa.array(sums, pa.int64()), pa.array([task] * len(rows), pa.int32()), pa.array(nths, pa.int64())]
             columns += [pa.array(ids, pa.list_(pa.int32()))] if with_ids else []
             yield pa.RecordBatch.from_arrays(columns, names=[name for name, _ in fields])
@@ -162,12 +185,12 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     ranked = ranked.drop("task", "nth", "earlier")
     columns = [name for name in ranked.columns if name != "rank"]
     schema = T.StructType([ranked.schema[name] for name in columns])
-    schema.add("sequence_id", T.LongType()).add("offset", T.IntegerType())
+    schema.add("sequence_id", T.LongType()).add("offset", T.LongType())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths, ranks = (batch.column(name).to_numpy() for name in ("length", "rank"))
-            sequences, offsets = np.zeros(len(ranks), np.int64), np.zeros(len(ranks), np.int32)
+            sequences, offsets = np.zeros(len(ranks), np.int64), np.zeros(len(ranks), np.int64)
             for length in np.unique(lengths):
                 own, rows = lengths == length, places[int(length)]
                 first, pieces_each, sequence, offset = rows[np.searchsorted(rows[:, 0], ranks[own], "right") - 1].T
