@@ -12,7 +12,7 @@ bucket) and its place in its part, so no task has to sort a whole source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import tables
@@ -20,6 +20,8 @@ from touchline.runtime import materialize, new_run_dir
 
 #: About how many rows of a size class are put in order by one task.
 PART_ROWS = 50_000
+#: So many random offsets are tried for each source; the one whose words come nearest to the target is used.
+OFFSETS = 16
 MIX = ["size", "source_size", "target", "copies", "taken"]
 
 
@@ -62,14 +64,14 @@ def mix_sources(
 
     A missing text has no words, and a missing source is a source. Documents without words in a source
     without words are not taken. Repeated rows are documents of their own. The same rows and seed
-    give the same mix. An empty table gives an empty result.
+    give the same mix, whatever their order. An empty table gives an empty result.
     """
     folder = new_run_dir(docs.sparkSession, "source-mixing")
     sized = docs.select(
         tables.carried(docs, MIX),
         docs[source].alias("source"),
         F.size(tables.words(docs[text])).cast("long").alias("size"),
-        F.xxhash64(docs[doc_id], F.lit(seed)).alias("draw"),
+        F.xxhash64(docs[doc_id], docs[source], docs[text], F.lit(seed)).alias("draw"),
         F.monotonically_increasing_id().alias("number"),
     )
     rows = tables.pinned(sized)
@@ -90,12 +92,22 @@ def mix_sources(
     starts = starts.select(*part, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
     inside = Window.partitionBy(*part).orderBy("draw")
     placed = line.withColumn("nth", F.row_number().over(inside)).join(starts, part)
-
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    place = F.col("start") + F.col("nth")
-    copies = F.floor(place * expected + offset) - F.floor((place - 1) * expected + offset)
-    placed = placed.select("number", "source_size", "target", copies.cast("long").alias("copies"))
+    placed = placed.select(
+        "number", "source_no", "size", "source_size", "target", expected.alias("expected"), (F.col("start") + F.col("nth")).alias("place")
+    )
+    placed = materialize(placed, f"{folder}/placed")
+
+    def copies(attempt: int) -> Column:
+        offset = F.pmod(F.xxhash64("source_no", F.lit(seed), F.lit(attempt)), F.lit(1 << 30)) / float(1 << 30)
+        crossed = [F.floor(place * F.col("expected") + offset) for place in (F.col("place"), F.col("place") - 1)]
+        return (crossed[0] - crossed[1]).cast("long")
+
+    taken = placed.groupBy("source_no").agg(*[F.sum(copies(k) * F.col("size")).alias(f"taken_{k}") for k in range(OFFSETS)], F.max("target").alias("aim"))
+    misses = F.array_sort(F.array(*[F.struct(F.abs(F.col(f"taken_{k}") - F.col("aim")).alias("miss"), F.lit(k).alias("attempt")) for k in range(OFFSETS)]))
+    chosen = materialize(taken.select("source_no", misses[0]["attempt"].alias("attempt")), f"{folder}/offsets")
+    attempts = F.array(*[copies(k) for k in range(OFFSETS)])
+    placed = placed.join(chosen, "source_no").select("number", "source_size", "target", F.element_at(attempts, F.col("attempt") + 1).alias("copies"))
     return rows.join(placed, "number").select(
         "row.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
