@@ -34,6 +34,7 @@ class Rule:
     code: int
     column: str
     violated: Column
+    name: str = ""
 
 
 def outside(c: Column, low: int | None, high: int | None) -> Column:
