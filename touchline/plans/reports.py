@@ -62,10 +62,19 @@ def _tally(df: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def club_totals(played: DataFrame) -> DataFrame:
+    """Matches, wins, draws, losses and goals of each club per league season."""
+    return _tally(club_results(played), "league_id", "season", "club_id")
+
+
 def standings(results: DataFrame) -> DataFrame:
     """League table per league season, ranked by points, goal difference, goals scored."""
-    table = _tally(club_results(played_fixtures(results)), "league_id", "season", "club_id")
-    table = table.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against")).withColumn(
+    return ranked(club_totals(played_fixtures(results)))
+
+
+def ranked(totals: DataFrame) -> DataFrame:
+    """The league tables that follow from :func:`club_totals`."""
+    table = totals.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against")).withColumn(
         "points", (F.col("won") * WIN_POINTS + F.col("drawn") * DRAW_POINTS).cast("bigint")
     )
     order = Window.partitionBy("league_id", "season").orderBy(

@@ -1,29 +1,24 @@
 """Streaming jobs over the results feed, the player cards and the per-side statistics.
 
 Each job reads its landing table as a file stream and maintains a table through change logs
-(:mod:`touchline.streaming.tables`). The live standings table is partitioned by league season; a
-micro-batch recomputes only the seasons its fixtures are or were in and replaces those partitions, so a late
-correction revises the points already counted instead of adding to them.
+(:mod:`touchline.streaming.tables`). For the live standings, each micro-batch logs how it changes the totals of
+the clubs it concerns, so a late correction revises the points already counted instead of adding to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators.dedup import keep_latest
 from touchline.plans import players as pl
 from touchline.plans import reports as rp
-from touchline.runtime import materialize, new_run_dir
+from touchline.runtime import finished_folders, new_run_dir
+from touchline.sources.parts import parts_that_may_hold, read_parts, write_part
 from touchline.streaming import tables as stt
 
 RESULT_KEY, RESULT_ORDER = ("fixture_id",), "ingested_at"
-SEASON = ("league_id", "season")
 # Long-running streams fold their change log into a snapshot every this many micro-batches.
 COMPACT_EVERY = 100
 
@@ -48,81 +43,50 @@ def latest_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintain_latest_results(spark, tables_dir, "fixture_results.parquet", root)
 
 
-STANDINGS_COLUMNS = (
-    "league_id",
-    "season",
-    "club_id",
-    "played",
-    "won",
-    "drawn",
-    "lost",
-    "goals_for",
-    "goals_against",
-    "goal_difference",
-    "points",
-    "position",
+TOTALS = ("played", "won", "drawn", "lost", "goals_for", "goals_against")
+CLUB = ("league_id", "season", "club_id")
+_CHANGES = T.StructType(
+    [T.StructField(name, T.IntegerType() if name == "season" else T.LongType()) for name in (*CLUB, *TOTALS)]
 )
 
 
-def _same(columns: Sequence[str], prefix: str) -> Column:
-    """True where ``columns`` equal those named with ``prefix``; missing values equal each other."""
-    return reduce(and_, [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in columns])
+def _added_up(changes: DataFrame) -> DataFrame:
+    sums = changes.groupBy(*CLUB).agg(*[F.sum(name).cast("bigint").alias(name) for name in TOTALS])
+    return sums.where(" or ".join(f"{name} <> 0" for name in TOTALS))
 
 
-def _among(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose ``columns`` occur in ``others``."""
-    wanted = others.select(*[F.col(c).alias(f"_{c}") for c in columns])
-    return rows.join(wanted, _same(columns, "_"), "left_semi")
+def _played(deliveries: DataFrame) -> DataFrame:
+    return deliveries.dropna(subset=["goals_home", "goals_away"])
 
 
 def maintain_live_standings(spark: SparkSession, source_dir: str, glob: str, root: str) -> DataFrame:
     """Standings kept current per micro-batch from result files arriving in ``source_dir``.
 
-    A batch refreshes every league season that its fixtures are in or were in before, so a fixture moved
-    to another season, or one whose result was withdrawn, leaves no points behind.
+    A batch writes only what it changes: it takes back what its fixtures counted for before, and adds what they
+    count for now. So a correction, a fixture moved to another season and a withdrawn result leave nothing behind.
+    The league tables are the sums of all changes. To know the earlier deliveries of its own fixtures, a batch opens
+    only the parts of the log that may hold them.
     """
     schema = _first_schema(spark, source_dir, glob)
-    log = f"{root}/results_log"
-    table = f"{root}/standings"
+    log, changes = f"{root}/results_log", f"{root}/standings_changes"
+    prefix = f"{stt.BATCH_COL}="
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        logged = stt.read_log(spark, log, schema)
-        # The seasons that the batch's fixtures are in now, and those that they were in before.
-        touched = _among(logged, batch, RESULT_KEY).select(*SEASON).distinct()
-        touched = materialize(touched, f"{root}/touched_seasons/{batch_id}", replace_partial=True)
-        fixtures = _among(logged, touched, SEASON).select(*RESULT_KEY).distinct()
-        # A fixture counts only where its latest delivery puts it.
-        latest = keep_latest(_among(logged, fixtures, RESULT_KEY), list(RESULT_KEY), RESULT_ORDER)
-        table_rows = rp.standings(_among(latest, touched, SEASON))
-        # A season left without results keeps one row without a club, which replaces its old table.
-        refreshed = touched.select(*[F.col(c).alias(f"_{c}") for c in SEASON]).join(
-            table_rows, _same(SEASON, "_"), "left"
-        )
-        (
-            refreshed.select(*[F.col(f"_{c}").alias(c) for c in SEASON], *STANDINGS_COLUMNS[2:])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*SEASON)
-            .parquet(table)
-        )
+        own = f"{prefix}{batch_id}"
+        write_part(keep_latest(batch, list(RESULT_KEY), RESULT_ORDER), log, own, RESULT_KEY)
+        new = read_parts(spark, log, [own], schema)
+        earlier = [part for part in finished_folders(spark, log) if int(part.removeprefix(prefix)) < batch_id]
+        logged = read_parts(spark, log, parts_that_may_hold(new.select(*RESULT_KEY), log, earlier, RESULT_KEY), schema)
+        old = keep_latest(logged.join(new.select(*RESULT_KEY), list(RESULT_KEY), "left_semi"), list(RESULT_KEY), RESULT_ORDER)
+        now = keep_latest(old.unionByName(new), list(RESULT_KEY), RESULT_ORDER)
+        before = rp.club_totals(_played(old)).select(*CLUB, *[(-F.col(name)).alias(name) for name in TOTALS])
+        stt.write_log(_added_up(before.unionByName(rp.club_totals(_played(now)))), changes, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            stt.compact_log(spark, changes, _CHANGES, _added_up)
 
     stream = stt.file_stream(spark, source_dir, schema, glob=glob)
-    stt.maintain_latest(
-        stream,
-        RESULT_KEY,
-        RESULT_ORDER,
-        log,
-        f"{root}/_checkpoints/standings",
-        on_batch=refresh,
-        partition_cols=SEASON,
-        compact_every=COMPACT_EVERY,
-    )
-    current = spark.read.parquet(table).where("played is not null")
-    return current.select(
-        F.col("league_id").cast("bigint"),
-        F.col("season").cast("int"),
-        *[F.col(c) for c in STANDINGS_COLUMNS[2:]],
-    )
+    stt.run_available(stream, refresh, f"{root}/_checkpoints/standings")
+    return rp.ranked(_added_up(stt.read_log(spark, changes, _CHANGES)))
 
 
 def live_standings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
