@@ -463,3 +463,19 @@ def possession_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
             (F.sum(F.when(F.col("goals_for") < F.col("goals_against"), 1).otherwise(0)) / n_rows).alias("loss_share"),
         )
     )
+
+
+def season_fixture_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of host and guest that keep a league season from being complete: missing, unplayed or repeated.
+
+    A season is complete when each of its clubs has hosted every other one exactly once.
+    """
+    fixtures = mt.latest_results(read_table(spark, tables_dir, "fixture_results"))
+    season = ["league_id", "season"]
+    clubs = fixtures.select(*season, F.explode(F.array("home_team_id", "away_team_id")).alias("home_team_id")).distinct()
+    pairs = clubs.join(clubs.withColumnRenamed("home_team_id", "away_team_id"), season).where("home_team_id <> away_team_id")
+    both = F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull()
+    met = fixtures.groupBy(*season, "home_team_id", "away_team_id").agg(F.count("*").alias("scheduled"), F.count_if(both).alias("played"))
+    found = pairs.join(met, [*season, "home_team_id", "away_team_id"], "left").fillna(0, ["scheduled", "played"])
+    gap = F.when(F.col("scheduled") == 0, "missing").when(F.col("played") == 0, "unplayed").otherwise("repeated")
+    return found.where("played <> 1").withColumn("gap", gap)
