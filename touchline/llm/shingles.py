@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes of text hashed at once; a longer document is hashed by itself.
 SLICE_BYTES = 2 << 20
+#: The same for token sets, whose hashes take up to fifty times the room of the text while they are made.
+SET_BYTES = 256 << 10
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 _LETTERS = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -40,8 +42,9 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    """The first ``count`` powers of ``base``, modulo 2**64."""
-    return _powers(base, max(8, 1 << count.bit_length()))[:count]
+    """The first ``count`` powers of ``base``, modulo 2**64; only tables for texts of common length are kept."""
+    make = _powers if count <= 2 * SLICE_BYTES else _powers.__wrapped__
+    return make(base, max(8, 1 << count.bit_length()))[:count]
 
 
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -108,7 +111,7 @@ def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     A text with fewer words has one run of all its words; a text without words has an empty set.
     """
     spread = powers(0xA0761D6478BD642F, width)
-    for _, data, offsets in text_slices(column):
+    for _, data, offsets in text_slices(column, SET_BYTES):
         words, first, _, _ = split_words(data, offsets)
         runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
         for k in range(width):
