@@ -105,8 +105,17 @@ def mark_exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without later copies of a text: one row stays for each distinct text."""
-    return mark_exact_copies(docs, text, doc_id).where("kept").select(*[f"`{name}`" for name in docs.columns])
+    """The rows of ``docs`` without further copies of a text: one row stays for each distinct text.
+
+    Rows, missing values and an empty table are treated as by ``mark_exact_copies``. The comparison sees
+    numbered texts only, and the numbers of the rows that go are then taken out of the table.
+    """
+    row = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row")
+    folder = new_run_dir(docs.sparkSession, "without-exact-copies")
+    whole = materialize(docs.select(row, F.monotonically_increasing_id().alias("number")), f"{folder}/documents")
+    texts = whole.select("number", F.col("row").getField(text).alias("text"), F.col("row").getField(doc_id).alias("id"))
+    copies = mark_exact_copies(texts, "text", "id", columns=["number"]).where("not kept").select("number")
+    return whole.join(copies, "number", "left_anti").select("row.*")
 
 
 def documents_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

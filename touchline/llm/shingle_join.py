@@ -13,7 +13,8 @@ pairs that cannot link.
    functions picks its own leaders at random, so members that miss one leader meet another.
 4. The matrix holds the union of each group's tokens. A document's overlap with the unions of other
    groups bounds its similarity to every member that is as large or larger; smaller members ask in
-   their turn. Only groups that the bound allows are opened, and documents are compared with members.
+   their turn. A group asks once for all its members. Only groups that the bound allows are opened,
+   and documents are compared with members.
 5. Links are joined into components.
 
 Before tokens are shuffled in step 2, each task reduces a token to two of the documents that have it,
@@ -180,14 +181,21 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes that link."""
-    mine = sets.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("tokens").alias("tokens_a"))
-    other = sets.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("tokens").alias("tokens_b"))
-    sizes = pairs.join(mine.drop("tokens_a"), "a").join(other.drop("tokens_b"), "b")
-    close = sizes.where(f"100 * least(size_a, size_b) >= {SIMILAR} * greatest(size_a, size_b)").select("a", "b")
-    both = close.join(mine, "a").join(other, "b").select("a", "b", "tokens_a", "tokens_b")
-    return both.mapInArrow(_linked, "a long, b long")
+def _verify(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes that link; many pairs may have the same ``b``.
+
+    The pairs are written first, so Spark knows their size: a small table of pairs goes to the token sets,
+    and only the sets that it names are shuffled.
+    """
+    one, two = (sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab")
+    close = pairs.join(one, "a").join(two, "b")
+    close = close.where(f"100 * least(size_a, size_b) >= {SIMILAR} * greatest(size_a, size_b)").select("a", "b")
+    close = materialize(close, f"{folder}/pairs")
+    named = sets.join(close.select(F.col("b").alias("node")).distinct(), "node", "left_semi")
+    mine = close.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("tokens_a")), "a")
+    both = mine.join(named.select(F.col("node").alias("b"), F.col("tokens").alias("tokens_b")), "b")
+    linked = both.select("a", "b", "tokens_a", "tokens_b").mapInArrow(_linked, "a long, b long")
+    return materialize(linked, f"{folder}/links")
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
@@ -221,7 +229,7 @@ def _token_lists(sets: DataFrame) -> DataFrame:
     return sets.select("node", "size", "tokens").mapInArrow(spread, "node long, size long, token long")
 
 
-def _leader_links(sets: DataFrame, order: Column, members: DataFrame | None = None) -> DataFrame:
+def _leader_links(sets: DataFrame, order: Column, folder: str, members: DataFrame | None = None) -> DataFrame:
     """Links of nodes to the first by ``order`` among those with the same smallest hash, for each function.
 
     With ``members``, only nodes of different groups are compared.
@@ -233,7 +241,7 @@ def _leader_links(sets: DataFrame, order: Column, members: DataFrame | None = No
     if members is not None:
         one, two = (members.select(F.col("node").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab")
         pairs = pairs.join(one, "a").join(two, "b").where("group_a <> group_b").select("a", "b")
-    return _verify(pairs, sets)
+    return _verify(pairs, sets, folder)
 
 
 def _members(sets: DataFrame, links: DataFrame, folder: str) -> DataFrame:
@@ -246,7 +254,7 @@ def _members(sets: DataFrame, links: DataFrame, folder: str) -> DataFrame:
 def _links(sets: DataFrame, folder: str) -> DataFrame:
     """Enough links between nodes to connect all that are connected by links."""
     at_random = F.struct(F.xxhash64("node", "function"), "node")
-    links = materialize(_leader_links(sets, at_random), f"{folder}/leader-links")
+    links = _leader_links(sets, at_random, f"{folder}/leaders")
     members = _members(sets, links, f"{folder}/groups")
 
     # The matrix: which groups have a token. A token of one group alone can't link two groups.
@@ -258,7 +266,7 @@ def _links(sets: DataFrame, folder: str) -> DataFrame:
 
     # Those with the fewest tokens of their own are the most typical: they lead a second time.
     typical = F.struct(F.col("size") - F.col("shared"), "node")
-    more = materialize(_leader_links(sets.join(counts, "node"), typical, members), f"{folder}/more-links")
+    more = _leader_links(sets.join(counts, "node"), typical, f"{folder}/more-leaders", members)
     links = links.unionByName(more)
     members = _members(sets, links, f"{folder}/more-groups")
     shared = shared.join(members.select("node", "group"), "node").join(counts, "node")
@@ -269,27 +277,30 @@ def _links(sets: DataFrame, folder: str) -> DataFrame:
     rarest = Window.partitionBy("node").orderBy("owners", "token")
     probes = shared.where(f"shared >= size - {lacking}").withColumn("rank", F.row_number().over(rarest))
     probes = probes.where(f"rank <= {lacking} + 1 - (size - shared)")
-    probes = materialize(probes.select("node", "size", "shared", "group", "token"), f"{folder}/probes")
+    # A group asks once for each token, on behalf of all members, however many copies it has.
+    probes = probes.withColumn("partner", F.expr(_largest_partner("size", "shared")))
+    probes = probes.groupBy("group", "token").agg(F.min("size").alias("size"), F.max("partner").alias("partner"))
+    probes = materialize(probes, f"{folder}/probes")
     # A member can only link to documents of some sizes, given how many of its tokens other groups have.
     matrix = shared.join(probes.select("token").distinct(), "token").withColumn("reach", F.expr(_largest_partner("size", "shared")))
     matrix = matrix.groupBy("token", F.col("group").alias("other")).agg(
         F.min("size").alias("least"), F.max("size").alias("most"), F.max("reach").alias("reach")
     )
-    near = f"group <> other and most >= size and reach >= size and least <= {_largest_partner('size', 'shared')}"
-    reached = materialize(probes.join(matrix, "token").where(near).select("node", "other").distinct(), f"{folder}/reached")
+    near = "group <> other and most >= size and reach >= size and least <= partner"
+    reached = materialize(probes.join(matrix, "token").where(near).select("group", "other").distinct(), f"{folder}/reached")
 
-    return links.unionByName(materialize(_open_groups(reached, members, sets), f"{folder}/group-links"))
+    return links.unionByName(materialize(_open_groups(reached, members, sets, folder), f"{folder}/group-links"))
 
 
-def _open_groups(reached: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the groups that ``reached`` (``node``, ``other``) pairs up.
+def _open_groups(reached: DataFrame, members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """Links between the groups that ``reached`` (``group``, ``other``) pairs up.
 
     The members of the smaller group are the queries. Both sides come in blocks, so a task holds a
     bounded part of a group, and a group's token sets travel once for each block of queries.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("n"))
     one, two = (sizes.select(F.col("group").alias(x), F.struct("n", F.col("group").alias("name")).alias(f"of_{x}")) for x in "ab")
-    pairs = reached.join(members, "node").select(F.col("group").alias("a"), F.col("other").alias("b")).distinct()
+    pairs = reached.select(F.col("group").alias("a"), F.col("other").alias("b"))
     pairs = pairs.join(one, "a").join(two, "b").select(
         F.least("of_a", "of_b").alias("asking"), F.greatest("of_a", "of_b").alias("host")
     )
@@ -306,6 +317,7 @@ def _open_groups(reached: DataFrame, members: DataFrame, sets: DataFrame) -> Dat
     asked = queries.join(hosts, "host").select("host", "node", block("queries").alias("part"), blocks("hosted").alias("block"))
     hosting = members.withColumnRenamed("group", "host").join(hosts, "host").join(sizes.withColumnRenamed("group", "host"), "host")
     hosting = hosting.select("host", "node", block("n").alias("block"), blocks("queries").alias("part"))
+    asked, hosting = materialize(asked, f"{folder}/asked"), materialize(hosting, f"{folder}/hosting")
     keys = ["host", "part", "block"]
     # New names tell the two uses of the same tables apart.
     columns = [F.col(name).alias(name) for name in [*keys, "node", "tokens"]]
@@ -336,20 +348,12 @@ def _open_block(queries: pa.Table, members: pa.Table) -> pa.Table:
     return pa.table([pa.array(x, pa.int64()) for x in (zip(*links, strict=True) if links else ([], []))], ["a", "b"])
 
 
-def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", columns: list[str] | None = None) -> DataFrame:
-    """Every row of ``docs`` with ``n_shingles``, its number of distinct word runs, ``component_id``, and ``first``.
-
-    ``component_id`` is the smallest ``doc_id`` among all documents that can be reached over links, the
-    document's own included, and ``first`` marks one row that has it. A text of one to four words has
-    one run of all of them; texts without words, and missing texts, link with nothing. Repeated rows are
-    linked like other equal texts. A missing id is larger than any other. ``columns`` limits the input
-    columns returned. An empty table gives an empty result.
-    """
+def _placed(docs: DataFrame, text: str, doc_id: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` (``row``, ``text``, ``number``), and for each number the columns of ``LINKS``."""
     folder = new_run_dir(docs.sparkSession, "shingle-join")
     work = f"{folder}/work"
-    returned = [name for name in columns or docs.columns if name not in LINKS]
     whole = docs.select(
-        F.struct(docs[doc_id].alias("id"), *[docs[f"`{name}`"] for name in returned if name != text]).alias("row"),
+        F.struct(docs[doc_id].alias("id"), *[docs[f"`{name}`"].alias(f"_{name}") for name in columns if name != text]).alias("row"),
         docs[text].alias("text"),
         F.monotonically_increasing_id().alias("number"),
     )
@@ -376,13 +380,36 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", co
         F.when(F.col("leader").isNull(), F.col("id")).otherwise(F.col("leader.id")).alias("component_id"),
         F.coalesce(F.col("leader.number") == F.col("number"), F.lit(True)).alias("first"),
     )
-    output = [F.col("text").alias(text) if name == text else F.col("row").getField(name).alias(name) for name in returned]
-    return whole.join(named, "number").select(*output, *LINKS)
+    return whole, named
+
+
+def _returned(columns: list[str], text: str) -> list[Column]:
+    return [F.col("text").alias(text) if name == text else F.col("row").getField(f"_{name}").alias(name) for name in columns]
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each component of similar documents, that with the smallest ``doc_id``."""
-    return link_similar(docs).where("first").select(*[f"`{name}`" for name in docs.columns])
+def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", columns: list[str] | None = None) -> DataFrame:
+    """Every row of ``docs`` with ``n_shingles``, its number of distinct word runs, ``component_id``, and ``first``.
+
+    ``component_id`` is the smallest ``doc_id`` among all documents that can be reached over links, the
+    document's own included, and ``first`` marks one row that has it. A text of one to four words has
+    one run of all of them; texts without words, and missing texts, link with nothing. Repeated rows are
+    linked like other equal texts. A missing id is larger than any other. ``columns`` limits the input
+    columns returned. An empty table gives an empty result.
+    """
+    returned = [name for name in columns or docs.columns if name not in LINKS]
+    whole, named = _placed(docs, text, doc_id, returned)
+    return whole.join(named, "number").select(*_returned(returned, text), *LINKS)
+
+
+def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """One row of ``docs`` for each component of similar documents, that with the smallest ``doc_id``.
+
+    Rows, missing values and an empty table are treated as by ``link_similar``. Only the numbers of the rows
+    that go are joined with the documents.
+    """
+    whole, named = _placed(docs, text, doc_id, docs.columns)
+    kept = whole.join(named.where("not first").select("number"), "number", "left_anti")
+    return kept.select(*_returned(docs.columns, text))
 
 
 def documents_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
