@@ -237,7 +237,10 @@ def _leader_links(sets: DataFrame, order: Column, folder: str, members: DataFram
     proposed = sets.select("*", F.posexplode("least").alias("function", "hash"))
     leaders = proposed.groupBy("function", "hash").agg(F.min_by("node", order).alias("b"), F.count("*").alias("n"))
     pairs = proposed.select("function", "hash", F.col("node").alias("a")).join(leaders.where("n > 1"), ["function", "hash"])
-    pairs = pairs.where("a <> b").select("a", "b").distinct()
+    # Two nodes may lead each other under different functions; they are compared once.
+    both = [F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")]
+    pairs = pairs.where("a <> b").groupBy(*both).agg(F.max("b").alias("b"))
+    pairs = pairs.select(F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("a"), "b")
     if members is not None:
         one, two = (members.select(F.col("node").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab")
         pairs = pairs.join(one, "a").join(two, "b").where("group_a <> group_b").select("a", "b")
@@ -261,7 +264,7 @@ def _links(sets: DataFrame, folder: str) -> DataFrame:
     owned = _token_lists(sets).join(members.select("node", "group"), "node")
     spread = owned.groupBy("token").agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.count("*").alias("owners"))
     spread = materialize(spread.where("g1 <> g2").select("token", "owners"), f"{folder}/shared-tokens")
-    shared = materialize(owned.drop("group").join(spread, "token"), f"{folder}/shared")
+    shared = materialize(owned.select("node", "token").join(spread, "token"), f"{folder}/shared")
     counts = materialize(shared.groupBy("node").agg(F.count("*").alias("shared")), f"{folder}/shared-counts")
 
     # Those with the fewest tokens of their own are the most typical: they lead a second time.
@@ -269,7 +272,7 @@ def _links(sets: DataFrame, folder: str) -> DataFrame:
     more = _leader_links(sets.join(counts, "node"), typical, f"{folder}/more-leaders", members)
     links = links.unionByName(more)
     members = _members(sets, links, f"{folder}/more-groups")
-    shared = shared.join(members.select("node", "group"), "node").join(counts, "node")
+    shared = shared.join(members, "node").join(counts, "node")
 
     # Of a document's rarest tokens, one more than its partner may lack: at least one is in the partner's
     # group. Tokens of its own group alone are the rarest and come first, so only the rest are looked up.
