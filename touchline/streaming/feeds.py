@@ -16,11 +16,14 @@ from touchline.plans import players as pl
 from touchline.plans import reports as rp
 from touchline.runtime import finished_folders, new_run_dir
 from touchline.sources.parts import parts_that_may_hold, read_parts, write_part
+from touchline.sources.tables import arriving_files
 from touchline.streaming import tables as stt
 
 RESULT_KEY, RESULT_ORDER = ("fixture_id",), "ingested_at"
 # Long-running streams fold their change log into a snapshot every this many micro-batches.
 COMPACT_EVERY = 100
+# A landing table may lie in many small files, so they are taken by size: a micro-batch has a fixed cost.
+BATCH_BYTES = 64 * 1024 * 1024
 
 
 def maintain_latest_results(spark: SparkSession, source_dir: str, glob: str, root: str) -> DataFrame:
@@ -95,10 +98,12 @@ def live_standings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintain_live_standings(spark, tables_dir, "fixture_results.parquet", root)
 
 
-def maintain_latest_cards(spark: SparkSession, source_dir: str, glob: str, root: str) -> DataFrame:
+def maintain_latest_cards(
+    spark: SparkSession, source_dir: str, glob: str, root: str, batch_bytes: int | None = None
+) -> DataFrame:
     """The latest card per identity, from card files arriving in ``source_dir``."""
     schema = _first_schema(spark, source_dir, glob)
-    stream = stt.file_stream(spark, source_dir, schema, glob=glob).select(*pl.CARD_COLUMNS)
+    stream = stt.file_stream(spark, source_dir, schema, glob=glob, batch_bytes=batch_bytes).select(*pl.CARD_COLUMNS)
     card_schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).select(*pl.CARD_COLUMNS).schema
     stt.maintain_latest(
         stream, pl.IDENTITY, "row_seq", f"{root}/cards_log", f"{root}/_checkpoints/cards", compact_every=COMPACT_EVERY
@@ -109,7 +114,7 @@ def maintain_latest_cards(spark: SparkSession, source_dir: str, glob: str, root:
 def latest_cards_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest card per (name, club, nation), maintained from the cards read as a stream."""
     root = new_run_dir(spark, "latest_cards_stream")
-    return maintain_latest_cards(spark, tables_dir, "player_cards.parquet", root)
+    return maintain_latest_cards(spark, *arriving_files(spark, tables_dir, "player_cards"), root, BATCH_BYTES)
 
 
 SIDE_STAT_COLUMNS = (
