@@ -16,3 +16,7 @@ def _same_from_folders(spark, scratch, sf001, job, *tables):
 
 def test_latest_cards_from_a_folder(spark, scratch, sf001):
     _same_from_folders(spark, scratch, sf001, feeds.latest_cards_stream, "player_cards")
+
+
+def test_latest_results_from_a_folder(spark, scratch, sf001):
+    _same_from_folders(spark, scratch, sf001, feeds.latest_results_stream, "fixture_results")

@@ -26,10 +26,12 @@ COMPACT_EVERY = 100
 BATCH_BYTES = 64 * 1024 * 1024
 
 
-def maintain_latest_results(spark: SparkSession, source_dir: str, glob: str, root: str) -> DataFrame:
+def maintain_latest_results(
+    spark: SparkSession, source_dir: str, glob: str, root: str, batch_bytes: int | None = None
+) -> DataFrame:
     """Fold result files arriving in ``source_dir`` into the latest-delivery table under ``root``."""
     schema = _first_schema(spark, source_dir, glob)
-    stream = stt.file_stream(spark, source_dir, schema, glob=glob)
+    stream = stt.file_stream(spark, source_dir, schema, glob=glob, batch_bytes=batch_bytes)
     stt.maintain_latest(
         stream, RESULT_KEY, RESULT_ORDER, f"{root}/results_log", f"{root}/_checkpoints/results", compact_every=COMPACT_EVERY
     )
@@ -43,7 +45,7 @@ def _first_schema(spark: SparkSession, folder: str, glob: str):
 def latest_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current results table, one row per fixture, maintained from the feed read as a stream."""
     root = new_run_dir(spark, "latest_results_stream")
-    return maintain_latest_results(spark, tables_dir, "fixture_results.parquet", root)
+    return maintain_latest_results(spark, *arriving_files(spark, tables_dir, "fixture_results"), root, BATCH_BYTES)
 
 
 TOTALS = ("played", "won", "drawn", "lost", "goals_for", "goals_against")
