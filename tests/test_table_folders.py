@@ -20,3 +20,7 @@ def test_latest_cards_from_a_folder(spark, scratch, sf001):
 
 def test_latest_results_from_a_folder(spark, scratch, sf001):
     _same_from_folders(spark, scratch, sf001, feeds.latest_results_stream, "fixture_results")
+
+
+def test_live_standings_from_a_folder(spark, scratch, sf001):
+    _same_from_folders(spark, scratch, sf001, feeds.live_standings_stream, "fixture_results")

@@ -64,7 +64,9 @@ def _played(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropna(subset=["goals_home", "goals_away"])
 
 
-def maintain_live_standings(spark: SparkSession, source_dir: str, glob: str, root: str) -> DataFrame:
+def maintain_live_standings(
+    spark: SparkSession, source_dir: str, glob: str, root: str, batch_bytes: int | None = None
+) -> DataFrame:
     """Standings kept current per micro-batch from result files arriving in ``source_dir``.
 
     A batch writes only what it changes: it takes back what its fixtures counted for before, and adds what they
@@ -89,7 +91,7 @@ def maintain_live_standings(spark: SparkSession, source_dir: str, glob: str, roo
         if (batch_id + 1) % COMPACT_EVERY == 0:
             stt.compact_log(spark, changes, _CHANGES, _added_up)
 
-    stream = stt.file_stream(spark, source_dir, schema, glob=glob)
+    stream = stt.file_stream(spark, source_dir, schema, glob=glob, batch_bytes=batch_bytes)
     stt.run_available(stream, refresh, f"{root}/_checkpoints/standings")
     return rp.ranked(_added_up(stt.read_log(spark, changes, _CHANGES)))
 
@@ -97,7 +99,7 @@ def maintain_live_standings(spark: SparkSession, source_dir: str, glob: str, roo
 def live_standings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League standings maintained from the results stream; corrections replace earlier results."""
     root = new_run_dir(spark, "live_standings_stream")
-    return maintain_live_standings(spark, tables_dir, "fixture_results.parquet", root)
+    return maintain_live_standings(spark, *arriving_files(spark, tables_dir, "fixture_results"), root, BATCH_BYTES)
 
 
 def maintain_latest_cards(
