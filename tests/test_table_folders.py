@@ -24,3 +24,7 @@ def test_latest_results_from_a_folder(spark, scratch, sf001):
 
 def test_live_standings_from_a_folder(spark, scratch, sf001):
     _same_from_folders(spark, scratch, sf001, feeds.live_standings_stream, "fixture_results")
+
+
+def test_side_statistics_from_folders(spark, scratch, sf001):
+    _same_from_folders(spark, scratch, sf001, feeds.side_stats_stream_dedup, "home_team_stats", "away_team_stats")

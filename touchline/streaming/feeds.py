@@ -147,10 +147,16 @@ SIDE_STAT_COLUMNS = (
 
 def maintain_side_stats(spark: SparkSession, source_dir: str, root: str, globs: dict[str, str]) -> DataFrame:
     """Each distinct side-statistics row once, with its delivery count, from two side streams."""
+    return _maintain_sides(spark, root, {side: (source_dir, glob) for side, glob in globs.items()})
+
+
+def _maintain_sides(
+    spark: SparkSession, root: str, sources: dict[str, tuple[str, str]], batch_bytes: int | None = None
+) -> DataFrame:
     parts = []
-    for side, glob in globs.items():
+    for side, (source_dir, glob) in sources.items():
         schema = _first_schema(spark, source_dir, glob)
-        stream = stt.file_stream(spark, source_dir, schema, glob=glob).withColumnsRenamed(
+        stream = stt.file_stream(spark, source_dir, schema, glob=glob, batch_bytes=batch_bytes).withColumnsRenamed(
             {f"{side}_team_id": "team_id", f"{side}_team_name": "team_name"}
         ).select(*SIDE_STAT_COLUMNS)
         log = f"{root}/{side}_log"
@@ -165,6 +171,5 @@ def maintain_side_stats(spark: SparkSession, source_dir: str, root: str, globs:
 def side_stats_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home and away statistics read as streams, each delivered row kept once with its copies."""
     root = new_run_dir(spark, "side_stats_stream_dedup")
-    return maintain_side_stats(
-        spark, tables_dir, root, {"home": "home_team_stats.parquet", "away": "away_team_stats.parquet"}
-    )
+    sources = {side: arriving_files(spark, tables_dir, f"{side}_team_stats") for side in ("home", "away")}
+    return _maintain_sides(spark, root, sources, BATCH_BYTES)
