@@ -18,7 +18,9 @@ pairs that cannot link.
 5. Links are joined into components.
 
 Before tokens are shuffled in step 2, each task reduces a token to two of the documents that have it,
-so a passage shared by any part of the table stays small.
+so a passage shared by any part of the table stays small. Texts are never shuffled: those that step 2 leaves
+are picked where they lie. Their token sets are dealt by node once, and later steps bring what they know of
+a node to its tokens.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from touchline.llm import tables
+from touchline.llm.batches import text_slices
 from touchline.llm.components import connected_components
 from touchline.llm.shingles import mixed, shingle_sets
 from touchline.runtime import materialize, new_run_dir
@@ -47,6 +51,8 @@ PROPOSALS = 8
 BLOCK_MEMBERS = 500
 #: About how many tokens one task of the screening compares.
 BUCKET_TOKENS = 2_000_000
+#: Bytes of text whose tokens a Python worker holds at once; a longer text is held by itself.
+HELD_BYTES = 4 << 20
 LINKS = ["n_shingles", "component_id", "first"]
 _SIZES = [T.StructField(name, T.LongType()) for name in ("size", "digest", "check")]
 
@@ -102,7 +108,7 @@ def _screening_tokens(buckets: int):
     """Sends each batch's screened tokens to ``buckets`` by hash, packed, with at most two owners each."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, most=HELD_BYTES):
             known, tokens = {}, []
             for own in shingle_sets(batch.column(0), WIDTH):
                 digest = _digest(own)[0]
@@ -162,7 +168,7 @@ def _shared_tokens(sent: pa.Table) -> pa.Table:
 
 def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node's tokens as packed bytes, with the smallest under each of the proposing hash functions."""
-    for batch in batches:
+    for batch in text_slices(batches, most=HELD_BYTES):
         tokens = list(shingle_sets(batch.column("text"), WIDTH))
         least = [[int(mixed(own, 10 + k).min().astype(np.int64)) for k in range(PROPOSALS)] for own in tokens]
         columns = [batch.column("node"), pa.array([len(own) for own in tokens], pa.int64())]
@@ -198,8 +204,20 @@ def _verify(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     return materialize(linked, f"{folder}/links")
 
 
+def _picked(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``number`` is in ``chosen``, without a shuffle of the rest.
+
+    The chosen numbers go to all tasks as bitmaps, one bit for each document.
+    """
+    place = F.bitmap_bit_position("number")
+    bitmaps = chosen.groupBy(F.bitmap_bucket_number("number").alias("range")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    placed = docs.withColumn("range", F.bitmap_bucket_number("number")).join(F.broadcast(bitmaps), "range")
+    return placed.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _candidates(docs: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
-    """The token sets of all nodes that may link, by the screening of step 2."""
+    """The token sets of all nodes that may link, by the screening of step 2, kept on disk and dealt by node."""
     total = nodes.agg(F.sum("size")).first()[0] or 0
     buckets = 1 + total * SCREEN // 100 // BUCKET_TOKENS
     buckets = max(buckets, docs.sparkSession.sparkContext.defaultParallelism)
@@ -209,24 +227,25 @@ def _candidates(docs: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     shared = sent.groupBy("bucket").applyInArrow(_shared_tokens, "digest long, shared long")
     shared = shared.groupBy("digest").agg(F.sum("shared").alias("shared"))
     may_link = nodes.join(shared, "digest").where(f"shared >= {_least_shared('size')}")
-    chosen = materialize(may_link.select("node", "number"), f"{folder}/chosen")
-    texts = docs.select("number", "text").join(chosen, "number").select("node", "text")
-    return materialize(
-        texts.mapInArrow(_token_rows, "node long, size long, tokens binary, least array<long>"), f"{folder}/sets"
-    )
+    chosen = materialize(may_link.select("number"), f"{folder}/chosen")
+    texts = _picked(docs.select("number", "text"), chosen).select(F.col("number").alias("node"), "text")
+    sets = texts.mapInArrow(_token_rows, "node long, size long, tokens binary, least array<long>")
+    # With as many partitions as shuffles have, joins by node leave the sets where they are.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sets.repartition(partitions, "node").persist(StorageLevel.DISK_ONLY)
 
 
 def _token_lists(sets: DataFrame) -> DataFrame:
-    """One row for each node and token."""
+    """One row for each node and token, with the node's group."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, size, tokens in zip(*(batch.column(n) for n in ("node", "size", "tokens")), strict=True):
+            for node, group, tokens in zip(*(batch.column(n) for n in ("node", "group", "tokens")), strict=True):
                 own = np.frombuffer(tokens.as_buffer(), np.int64)
-                same = [np.full(len(own), value.as_py(), np.int64) for value in (node, size)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*same, own)], ["node", "size", "token"])
+                same = [np.full(len(own), value.as_py(), np.int64) for value in (node, group)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*same, own)], ["node", "group", "token"])
 
-    return sets.select("node", "size", "tokens").mapInArrow(spread, "node long, size long, token long")
+    return sets.select("node", "group", "tokens").mapInArrow(spread, "node long, group long, token long")
 
 
 def _leader_links(sets: DataFrame, order: Column, folder: str, members: DataFrame | None = None) -> DataFrame:
@@ -261,11 +280,13 @@ def _links(sets: DataFrame, folder: str) -> DataFrame:
     members = _members(sets, links, f"{folder}/groups")
 
     # The matrix: which groups have a token. A token of one group alone can't link two groups.
-    owned = _token_lists(sets).join(members.select("node", "group"), "node")
+    owned = _token_lists(sets.select("node", "tokens").join(members.select("node", "group"), "node"))
     spread = owned.groupBy("token").agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.count("*").alias("owners"))
     spread = materialize(spread.where("g1 <> g2").select("token", "owners"), f"{folder}/shared-tokens")
     shared = materialize(owned.select("node", "token").join(spread, "token"), f"{folder}/shared")
-    counts = materialize(shared.groupBy("node").agg(F.count("*").alias("shared")), f"{folder}/shared-counts")
+    # A document that links to another group shares at least three quarters of its own tokens with it. Most don't.
+    counts = shared.groupBy("node").agg(F.count("*").alias("shared")).join(members.select("node", "size"), "node")
+    counts = materialize(counts.where(f"100 * shared >= {SIMILAR} * size").select("node", "shared"), f"{folder}/shared-counts")
 
     # Those with the fewest tokens of their own are the most typical: they lead a second time.
     typical = F.struct(F.col("size") - F.col("shared"), "node")
@@ -374,6 +395,7 @@ def _placed(docs: DataFrame, text: str, doc_id: str, columns: list[str]) -> tupl
     components = materialize(connected_components(_links(sets, work), f"{work}/components"), f"{work}/connected")
     placed = nodes.join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     placed = materialize(members.join(placed, same, "left").select("number", "id", "size", "component"), f"{folder}/placed")
+    sets.unpersist()
     tables.remove_own(docs.sparkSession, work)
     leader = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "number")).alias("leader")
     leaders = placed.where("component is not null").groupBy("component").agg(leader)
